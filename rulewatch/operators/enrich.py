@@ -10,10 +10,13 @@ before anything branches from it.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Sequence
 
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,12 +34,15 @@ from rulewatch.functions.text import (
     tokens,
     topic_default,
 )
+from rulewatch.session import ship_package
 
 TextBackend = Callable[[pd.Series], "pd.Series | Sequence[str | None]"]
 LabelBackend = Callable[[pd.Series, Sequence[str]], "pd.Series | Sequence[str | None]"]
 VectorBackend = Callable[[pd.Series], "Sequence[Sequence[float] | None]"]
 
 ENTITY_KEYS = ("industry", "affected_parties", "compliance_deadline")
+# Name recorded for vectors from the built-in hashed embedding.
+DEFAULT_EMBEDDING_MODEL = "hashed-bow-64"
 
 # Words naming the parties a rule is addressed to, for the default entity extractor.
 AFFECTED_PARTY_PATTERN = (
@@ -63,6 +69,7 @@ def _col(c: Column | str) -> Column:
 def _apply_text_backend(df: DataFrame, text: Column, out: str, backend: Callable[[pd.Series], object],
                         out_type: T.DataType = T.StringType()) -> DataFrame:
     """Run ``backend`` over ``text`` in Arrow batches and add its reply as column ``out``."""
+    ship_package(df.sparkSession)
     staged = df.withColumn("_backend_in", text)
     schema = T.StructType(staged.schema.fields + [T.StructField(out, out_type, True)])
 
@@ -150,23 +157,36 @@ def enrich_documents(bronze: DataFrame, summary_backend: TextBackend | None = No
     return classify_topic(df, backend=topic_backend)
 
 
+def _hash_vectors(token_lists: pd.Series, dims: int) -> pd.Series:
+    """Signed feature hashing of token lists into unit vectors (NumPy, one batch at a time)."""
+    out = []
+    for toks in token_lists:
+        if toks is None or len(toks) == 0:
+            out.append(None)
+            continue
+        vec = np.zeros(dims, dtype=np.float64)
+        for tok in toks:
+            h = zlib.crc32(tok.encode("utf-8"))
+            vec[h % dims] += 1.0 if (h >> 16) & 1 else -1.0
+        norm = np.linalg.norm(vec)
+        out.append((vec / norm).astype(np.float32) if norm > 0 else None)
+    return pd.Series(out, index=token_lists.index, dtype=object)
+
+
 def hashed_embedding(text: Column | str, dims: int = 64) -> Column:
     """A deterministic bag-of-words vector: signed feature hashing of tokens, unit length.
 
     A stand-in for an embedding model that keeps the vector side of search runnable;
-    NULL for a text without tokens.
+    NULL for a text without tokens. Tokens are cut in the JVM; hashing runs per Arrow
+    batch in a pandas UDF.
     """
-    toks = tokens(text)
-    zero = F.array_repeat(F.lit(0.0), dims)
+    ship_package(SparkSession.getActiveSession())
 
-    def add(acc, tok):
-        bucket = F.pmod(F.xxhash64(tok), F.lit(dims))
-        sign = F.when(F.pmod(F.xxhash64(tok, F.lit("sign")), F.lit(2)) == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        return F.transform(acc, lambda x, i: x + F.when(i == bucket, sign).otherwise(F.lit(0.0)))
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def embed(token_lists: pd.Series) -> pd.Series:
+        return _hash_vectors(token_lists, dims)
 
-    summed = F.aggregate(toks, zero, add)
-    norm = F.sqrt(F.aggregate(summed, F.lit(0.0), lambda a, x: a + x * x))
-    return F.when(norm > 0, F.transform(summed, lambda x: (x / norm).cast("float")))
+    return embed(tokens(text))
 
 
 def embed_texts(df: DataFrame, col: str = "abstract", out: str = "embedding",

@@ -12,11 +12,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulewatch.operators import companies as C
 from rulewatch.operators import documents as D
 from rulewatch.operators import enrich as E
 from rulewatch.operators import metrics as M
+from rulewatch.operators import reports as R
+from rulewatch.operators import search as S
 from rulewatch.plans import layers as L
-from rulewatch.sources.tables import read_feed_pages
+from rulewatch.sources.tables import (
+    ABSTRACT_EMBEDDINGS,
+    QUESTIONS,
+    SEARCH_REQUESTS,
+    read_company_tables,
+    read_feed_pages,
+    read_table,
+)
 
 
 # ---------------------------------------------------------------- document layers
@@ -90,3 +100,208 @@ def regulation_metrics(spark: SparkSession, root: str) -> DataFrame:
 def regulations_per_topic_agency(spark: SparkSession, root: str) -> DataFrame:
     """How many regulations there are per topic and agency: pages to rollup to metric."""
     return M.regulation_metrics(L.gold(spark, root), ["primary_topic", "agency_name"])
+
+
+# ---------------------------------------------------------------- company half
+
+def categorize_industry(spark: SparkSession, root: str) -> DataFrame:
+    """Every industry-group value with its regulatory category."""
+    _, characteristics, _ = read_company_tables(spark, root)
+    return C.categorize_industry(characteristics)
+
+
+def industry_reference(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct companies per category and industry group, Other dropped."""
+    _, characteristics, _ = read_company_tables(spark, root)
+    return C.sorted_industry_reference(C.industry_reference(characteristics))
+
+
+def company_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Document x company x industry group rows for each current document."""
+    return L.CompanyInputs(spark, root).exposure()
+
+
+def related_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Exposure rows paired with the company's 8-K/10-K/10-Q filings within +/-3 months."""
+    return L.CompanyInputs(spark, root).related_filings()
+
+
+def company_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: distinct affected companies and their sorted tickers."""
+    return L.CompanyInputs(spark, root).company_stats()
+
+
+def filing_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: related filing rows."""
+    return L.CompanyInputs(spark, root).filing_stats()
+
+
+def document_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Every current document with company and filing counts and up to ten tickers."""
+    return L.CompanyInputs(spark, root).document_impact()
+
+
+def exposure_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """(document, company) keys held by more than one exposure row."""
+    return C.key_violations(L.CompanyInputs(spark, root).exposure(), ["document_number", "company_id"])
+
+
+def filing_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """(document, filer, filing date) keys held by more than one related-filing row."""
+    return C.key_violations(L.CompanyInputs(spark, root).related_filings(), ["document_number", "cik", "filed_date"])
+
+
+def exposure_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct companies and documents by category and industry group."""
+    return M.exposure_metrics(L.CompanyInputs(spark, root).exposure(), ["regulatory_category", "sec_industry_group"])
+
+
+def filing_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Filing rows and distinct filers by form type and fiscal year."""
+    return M.filing_metrics(L.CompanyInputs(spark, root).related_filings(), ["form_type", "fiscal_year"])
+
+
+def approx_exposure_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct companies and documents per category (HyperLogLog++)."""
+    return M.approx_exposure_metrics(L.CompanyInputs(spark, root).exposure())
+
+
+def approx_filing_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Exact filing rows and estimated distinct filers per form type."""
+    return M.approx_filing_metrics(L.CompanyInputs(spark, root).related_filings())
+
+
+# ---------------------------------------------------------------- reports
+
+def _impact(spark: SparkSession, root: str) -> DataFrame:
+    return L.CompanyInputs(spark, root).document_impact()
+
+
+def category_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and summed company exposure per category."""
+    return R.category_stats(_impact(spark, root))
+
+
+def overview_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures for Financial Services rules with at least one company."""
+    filtered = R.filter_documents(_impact(spark, root), category="Financial Services", doc_type="Rule",
+                                  min_companies=1)
+    return R.overview_kpis(filtered)
+
+
+def documents_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Documents per regulatory category."""
+    return R.counts_by(_impact(spark, root), "regulatory_category")
+
+
+def documents_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Documents per document type."""
+    return R.counts_by(_impact(spark, root), "document_type")
+
+
+def facet_values(spark: SparkSession, root: str) -> DataFrame:
+    """Choices for the category and type filters."""
+    return R.facet_values(_impact(spark, root))
+
+
+def company_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Exposure rows and related filing rows per ticker, uncapped."""
+    ci = L.CompanyInputs(spark, root)
+    return R.company_kpis(ci.exposure(), ci.related_filings())
+
+
+def filter_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Healthcare documents of any type with two or more companies."""
+    return R.filter_documents(_impact(spark, root), category="Healthcare", doc_type=None, min_companies=2)
+
+
+def document_detail(spark: SparkSession, root: str) -> DataFrame:
+    """All columns of each document a question names, exact match only."""
+    questions = read_table(spark, root, QUESTIONS, ["doc_number"])
+    return R.document_detail(_impact(spark, root), questions)
+
+
+def list_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every enriched document newest first, numbered, without a limit."""
+    return R.list_documents(_impact(spark, root))
+
+
+def affected_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's first 100 affected companies by name."""
+    ci = L.CompanyInputs(spark, root)
+    return R.affected_companies_by_category(ci.docs, ci.members)
+
+
+def document_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's 50 latest related filings."""
+    ci = L.CompanyInputs(spark, root)
+    return R.document_filings_by_category_date(ci.docs, ci.pair_filings())
+
+
+def company_list(spark: SparkSession, root: str) -> DataFrame:
+    """First 1,000 distinct affected (name, ticker) pairs."""
+    return R.company_list(L.CompanyInputs(spark, root).exposure())
+
+
+def company_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, all exposing documents newest first."""
+    return R.company_documents(L.CompanyInputs(spark, root).exposure())
+
+
+def company_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, its 50 latest related filings."""
+    return R.company_filings(L.CompanyInputs(spark, root).related_filings())
+
+
+def high_impact_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents affecting the most companies."""
+    return R.high_impact_documents(_impact(spark, root))
+
+
+def top_companies(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 companies exposed to the most distinct documents."""
+    ci = L.CompanyInputs(spark, root)
+    return R.top_companies_by_category(ci.docs, ci.members)
+
+
+# ---------------------------------------------------------------- search
+
+def _search_inputs(spark: SparkSession, root: str):
+    corpus = L.corpus(spark, root)
+    return corpus, S.term_counts(corpus)
+
+
+def build_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Term counts of each current abstract (the keyword index)."""
+    _, postings = _search_inputs(spark, root)
+    return postings
+
+
+def keyword_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best BM25 documents for each logged search."""
+    corpus, postings = _search_inputs(spark, root)
+    requests = read_table(spark, root, SEARCH_REQUESTS, ["request_id", "query_text"])
+    return S.keyword_search(corpus, postings, requests)
+
+
+def vector_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most cosine-similar abstracts for each logged search with a vector."""
+    corpus = L.corpus(spark, root)
+    vectors = S.latest_vectors(read_table(spark, root, ABSTRACT_EMBEDDINGS), corpus)
+    requests = read_table(spark, root, SEARCH_REQUESTS, ["request_id", "query_embedding"])
+    return S.vector_search(vectors, requests)
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Filtered, fused keyword and vector search: at most ten hits per request."""
+    corpus, postings = _search_inputs(spark, root)
+    vectors = S.latest_vectors(read_table(spark, root, ABSTRACT_EMBEDDINGS), corpus)
+    requests = read_table(spark, root, SEARCH_REQUESTS)
+    return S.fused_search(corpus, postings, vectors, requests)
+
+
+def embed_abstracts(spark: SparkSession, root: str) -> DataFrame:
+    """A vector per current abstract from the default hashed-embedding model."""
+    corpus = L.corpus(spark, root)
+    return E.embed_texts(corpus.select("document_number", "abstract")).select(
+        "document_number", F.lit(E.DEFAULT_EMBEDDING_MODEL).alias("model"), "embedding")

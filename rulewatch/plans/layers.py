@@ -50,3 +50,47 @@ def corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def ensure_date(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.col(name).cast("date"))
+
+
+class CompanyInputs:
+    """The documents and company tables of one folder, with the shared derived frames.
+
+    Attributes are lazy DataFrames: ``docs`` (current document view), ``reference``
+    (industry reference), ``members`` (category, group and ticker-bearing company) and
+    ``reports`` (the report index, narrowed to used columns).
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        from rulewatch.operators import companies as C
+        from rulewatch.sources.tables import read_company_tables
+
+        self.spark = spark
+        self.root = root
+        self.docs = document_view(spark, root)
+        self.companies, self.characteristics, self.reports = read_company_tables(spark, root)
+        self.reference = C.industry_reference(self.characteristics)
+        self.members = C.members(self.reference, self.characteristics, self.companies)
+
+    def exposure(self) -> DataFrame:
+        from rulewatch.operators import companies as C
+        return C.company_exposure(self.docs, self.members)
+
+    def pair_filings(self) -> DataFrame:
+        from rulewatch.operators import companies as C
+        return C.category_date_filings(self.docs, self.members, self.reports)
+
+    def related_filings(self) -> DataFrame:
+        from rulewatch.operators import companies as C
+        return C.related_filings_from_pairs(self.docs, self.pair_filings())
+
+    def company_stats(self) -> DataFrame:
+        from rulewatch.operators import companies as C
+        return C.company_stats_by_category(self.docs, self.members)
+
+    def filing_stats(self) -> DataFrame:
+        from rulewatch.operators import companies as C
+        return C.filing_stats_by_category_date(self.docs, self.pair_filings())
+
+    def document_impact(self) -> DataFrame:
+        from rulewatch.operators import companies as C
+        return C.document_impact(self.docs, self.company_stats(), self.filing_stats())

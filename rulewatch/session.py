@@ -26,7 +26,8 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", app_name: str = "rulewatch", **conf: str) -> SparkSession:
     """Build a session with the settings the jobs expect (used by the command line and tests)."""
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -63,3 +64,36 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared folder."""
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers that run pandas UDFs.
+
+    On a cluster the package is normally shipped with ``--py-files``. When the shared
+    folder is a plain path, a zip of the package is written there once per application
+    and added with ``addPyFile``; a URI-style folder is left to the deployment.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    base = shared_dir(spark)
+    if "://" in base and not base.startswith("file://"):
+        return
+    base = base[len("file://"):] if base.startswith("file://") else base
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    os.makedirs(base, exist_ok=True)
+    target = os.path.join(base, f"rulewatch-{app}-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
