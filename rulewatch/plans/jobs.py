@@ -12,15 +12,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulewatch.operators import agent as A
 from rulewatch.operators import companies as C
 from rulewatch.operators import documents as D
 from rulewatch.operators import enrich as E
 from rulewatch.operators import metrics as M
+from rulewatch.operators import questions as Q
 from rulewatch.operators import reports as R
 from rulewatch.operators import search as S
 from rulewatch.plans import layers as L
+from rulewatch.sources import files as FS
 from rulewatch.sources.tables import (
     ABSTRACT_EMBEDDINGS,
+    PDF_FILES,
     QUESTIONS,
     SEARCH_REQUESTS,
     read_company_tables,
@@ -305,3 +309,48 @@ def embed_abstracts(spark: SparkSession, root: str) -> DataFrame:
     corpus = L.corpus(spark, root)
     return E.embed_texts(corpus.select("document_number", "abstract")).select(
         "document_number", F.lit(E.DEFAULT_EMBEDDING_MODEL).alias("model"), "embedding")
+
+
+# ---------------------------------------------------------------- questions and files
+
+def _questions(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, QUESTIONS, ["question_id", "doc_number", "question"])
+
+
+def _pdf_files(spark: SparkSession, root: str) -> DataFrame:
+    return FS.tie_to_documents(read_table(spark, root, PDF_FILES))
+
+
+def read_pdf_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stored PDF files tied to their document numbers by file name."""
+    return _pdf_files(spark, root)
+
+
+def route_questions(spark: SparkSession, root: str) -> DataFrame:
+    """The tool each question is routed to and the document number it names."""
+    return Q.route_questions(_questions(spark, root))
+
+
+def attach_question_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each question with its document's stored PDF, or status missing_file."""
+    return Q.attach_files(_questions(spark, root), _pdf_files(spark, root))
+
+
+def answer_pdf_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Each question answered from its document's stored file (default: best sentence)."""
+    files = _pdf_files(spark, root)
+    return Q.answer_questions(Q.attach_files(_questions(spark, root), files), files)
+
+
+def fetch_missing_pdfs(spark: SparkSession, root: str) -> DataFrame:
+    """Current documents with a PDF link but no non-empty stored file."""
+    return FS.missing_files(L.document_view(spark, root), _pdf_files(spark, root))
+
+
+def answer_agent_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Route each question to search, metrics, company impact, filings or the PDF tool
+    and write a reply citing document numbers."""
+    ci = L.CompanyInputs(spark, root)
+    corpus, postings = _search_inputs(spark, root)
+    return A.answer_agent_questions(_questions(spark, root), ci.document_impact(), corpus, postings,
+                                    _pdf_files(spark, root))
