@@ -17,19 +17,25 @@ from rulewatch.operators import companies as C
 from rulewatch.operators import documents as D
 from rulewatch.operators import enrich as E
 from rulewatch.operators import metrics as M
+from rulewatch.operators import models as MD
 from rulewatch.operators import questions as Q
 from rulewatch.operators import reports as R
 from rulewatch.operators import search as S
 from rulewatch.plans import layers as L
+from rulewatch.plans import refresh as RF
+from rulewatch.session import run_dir
+from rulewatch.streaming import incremental as ST
 from rulewatch.sources import files as FS
 from rulewatch.sources.tables import (
     ABSTRACT_EMBEDDINGS,
+    FEED_PAGES,
     PDF_FILES,
     QUESTIONS,
     SEARCH_REQUESTS,
     read_company_tables,
     read_feed_pages,
     read_table,
+    table_path,
 )
 
 
@@ -354,3 +360,80 @@ def answer_agent_questions(spark: SparkSession, root: str) -> DataFrame:
     corpus, postings = _search_inputs(spark, root)
     return A.answer_agent_questions(_questions(spark, root), ci.document_impact(), corpus, postings,
                                     _pdf_files(spark, root))
+
+
+# ---------------------------------------------------------------- model-backed enrichment
+
+def _bronze(spark: SparkSession, root: str) -> DataFrame:
+    return D.parse_documents(read_feed_pages(spark, root)).select("document_number", "_ingested_at", "abstract")
+
+
+def summarize_with_model(spark: SparkSession, root: str) -> DataFrame:
+    """Summaries from a supplied model (here the local lead-sentence stand-in)."""
+    return E.summarize(_bronze(spark, root), backend=MD.lead_sentence_model)
+
+
+def extract_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Entities as JSON from a supplied model (here the local keyword stand-in)."""
+    return E.extract_entities(_bronze(spark, root), backend=MD.keyword_entity_model)
+
+
+def classify_topic_with_model(spark: SparkSession, root: str) -> DataFrame:
+    """Topics from a supplied zero-shot classifier (here the local stem stand-in)."""
+    return E.classify_topic(_bronze(spark, root), backend=MD.stem_topic_model)
+
+
+# ---------------------------------------------------------------- refresh jobs
+
+def refresh_regulation_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Write bronze, silver and gold (with quarantines) to a fresh folder; returns gold."""
+    return RF.refresh_regulation_layers(spark, root, run_dir(spark, "regulation-layers"))
+
+
+def refresh_company_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the company tables and enriched documents to a fresh folder; returns them."""
+    out = run_dir(spark, "company-tables")
+    silver = RF.materialize(L.silver(spark, root), f"{out}/silver")
+    return RF.refresh_company_tables(spark, root, silver, out)
+
+
+def refresh_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write the search corpus and term table to a fresh folder; returns the terms."""
+    out = run_dir(spark, "search-index")
+    silver = RF.materialize(L.silver(spark, root), f"{out}/silver")
+    return RF.refresh_search_index(spark, silver, out)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _pages_source(spark: SparkSession, root: str) -> DataFrame:
+    path = table_path(root, FEED_PAGES)
+    return ST.read_landed_stream(spark, path, spark.read.parquet(path).schema)
+
+
+def ingest_feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Land pages as a stream into the append-only landing table; returns it."""
+    paths = ST.StreamPaths(run_dir(spark, "landing"))
+    ST.ingest_stream(_pages_source(spark, root), paths).awaitTermination()
+    return ST.read_batches(spark, paths.landing).select("raw_json", "_ingested_at", "_source_file")
+
+
+def stream_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze and silver kept current from the page stream; returns silver."""
+    paths = ST.StreamPaths(run_dir(spark, "silver-stream"))
+    ST.pages_stream(_pages_source(spark, root), paths, update_gold=False, update_view=False).awaitTermination()
+    return ST.read_silver(spark, paths)
+
+
+def stream_gold_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Gold kept current from the page stream by recomputing touched dates; returns gold."""
+    paths = ST.StreamPaths(run_dir(spark, "gold-stream"))
+    ST.pages_stream(_pages_source(spark, root), paths, update_view=False).awaitTermination()
+    return ST.read_gold(spark, paths)
+
+
+def upsert_document_view(spark: SparkSession, root: str) -> DataFrame:
+    """The document view upserted from the page stream; returns the stored view."""
+    paths = ST.StreamPaths(run_dir(spark, "view-stream"))
+    ST.pages_stream(_pages_source(spark, root), paths, update_gold=False).awaitTermination()
+    return ST.read_view(spark, paths)
