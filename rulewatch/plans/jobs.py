@@ -26,6 +26,7 @@ from rulewatch.plans import refresh as RF
 from rulewatch.session import run_dir
 from rulewatch.streaming import incremental as ST
 from rulewatch.sources import files as FS
+from rulewatch.sources import pages as PG
 from rulewatch.sources.tables import (
     ABSTRACT_EMBEDDINGS,
     FEED_PAGES,
@@ -437,3 +438,8 @@ def upsert_document_view(spark: SparkSession, root: str) -> DataFrame:
     paths = ST.StreamPaths(run_dir(spark, "view-stream"))
     ST.pages_stream(_pages_source(spark, root), paths, update_gold=False).awaitTermination()
     return ST.read_view(spark, paths)
+
+
+def rows_to_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The current document view as API-shaped pages of 100 documents."""
+    return PG.rows_to_pages(L.public_view(L.document_view(spark, root)))
