@@ -41,6 +41,33 @@ FILING_COLUMNS = [
 ]
 
 
+def _case_sql(col: str, rules=INDUSTRY_RULES) -> str:
+    arms = []
+    for category, needles in rules:
+        cond = " OR ".join(f"lower({col}) LIKE '%{n}%'" for n in needles)
+        arms.append(f"WHEN {cond} THEN '{category}'")
+    return "CASE " + " ".join(arms) + f" ELSE '{OTHER_CATEGORY}' END"
+
+
+# Reference SQL (DuckDB) for the industry reference over company_characteristics.
+INDUSTRY_REFERENCE_SQL = f"""
+SELECT regulatory_category, sec_industry_group, company_count FROM (
+  SELECT {_case_sql("value")} AS regulatory_category, value AS sec_industry_group,
+         count(DISTINCT company_id) AS company_count
+  FROM company_characteristics
+  WHERE relationship_type = '{INDUSTRY_GROUP}'
+  GROUP BY value
+) WHERE regulatory_category <> '{OTHER_CATEGORY}'
+"""
+
+# Reference SQL (DuckDB) for the category of every industry-group value.
+CATEGORIZE_INDUSTRY_SQL = f"""
+SELECT sec_industry_group, {_case_sql("sec_industry_group")} AS regulatory_category
+FROM (SELECT DISTINCT value AS sec_industry_group FROM company_characteristics
+      WHERE relationship_type = '{INDUSTRY_GROUP}')
+"""
+
+
 def industry_rows(characteristics: DataFrame) -> DataFrame:
     """Characteristics rows naming an industry group (exact relationship type)."""
     return characteristics.where(F.col("relationship_type") == INDUSTRY_GROUP)
