@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -278,8 +279,9 @@ def top_companies(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- search
 
 def _search_inputs(spark: SparkSession, root: str):
-    corpus = L.corpus(spark, root)
-    return corpus, S.term_counts(corpus)
+    """Corpus and postings, kept for the several actions a search job runs over them."""
+    corpus = L.corpus(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    return corpus, S.term_counts(corpus).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def build_search_index(spark: SparkSession, root: str) -> DataFrame:
@@ -297,7 +299,8 @@ def keyword_search(spark: SparkSession, root: str) -> DataFrame:
 
 def vector_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten most cosine-similar abstracts for each logged search with a vector."""
-    corpus = L.corpus(spark, root)
+    corpus = (L.bronze(spark, root).where(F.col("document_number").isNotNull())
+              .select("document_number").distinct())
     vectors = S.latest_vectors(read_table(spark, root, ABSTRACT_EMBEDDINGS), corpus)
     requests = read_table(spark, root, SEARCH_REQUESTS, ["request_id", "query_embedding"])
     return S.vector_search(vectors, requests)

@@ -64,9 +64,14 @@ class CompanyInputs:
         from rulewatch.operators import companies as C
         from rulewatch.sources.tables import read_company_tables
 
+        from rulewatch.session import ensure_checkpoint_dir
+
         self.spark = spark
         self.root = root
-        self.docs = document_view(spark, root)
+        # Several branches read the view; checkpointing it to the shared folder parses the
+        # feed once and cuts the lineage (a production run reads the stored view instead).
+        ensure_checkpoint_dir(spark)
+        self.docs = document_view(spark, root).checkpoint(eager=True)
         self.companies, self.characteristics, self.reports = read_company_tables(spark, root)
         self.reference = C.industry_reference(self.characteristics)
         self.members = C.members(self.reference, self.characteristics, self.companies)

@@ -18,6 +18,9 @@ from rulewatch.sources.tables import read_company_tables, read_feed_pages
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and return the written table."""
+    if partition_by:
+        # Cluster rows by the partition columns so each folder gets one file per task slice.
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
