@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from conftest import landed
 from pyspark.sql import functions as F
 
 from rulewatch.operators import documents as D
