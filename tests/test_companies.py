@@ -151,3 +151,12 @@ def test_industry_reference_against_duckdb(spark, sf01):
 
 def ci_chars(spark, root):
     return spark.read.parquet(f"{root}/company_characteristics.parquet")
+
+
+def test_salted_fallback_equals_broadcast(spark, sf001):
+    ci = L.CompanyInputs(spark, sf001)
+    broadcast = ci.exposure()
+    salted = C.company_exposure(ci.docs, ci.members, max_broadcast_rows=5)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in broadcast.collect())
