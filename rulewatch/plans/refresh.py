@@ -13,6 +13,7 @@ from rulewatch.operators import companies as C
 from rulewatch.operators import documents as D
 from rulewatch.operators import enrich as E
 from rulewatch.operators import search as S
+from rulewatch.session import write_parallelism
 from rulewatch.sources.tables import read_company_tables, read_feed_pages
 
 
@@ -20,7 +21,7 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Write ``df`` as Parquet at ``path`` (replacing it) and return the written table."""
     if partition_by:
         # Cluster rows by the partition columns so each folder gets one file per task slice.
-        df = df.repartition(*partition_by)
+        df = df.repartition(write_parallelism(df.sparkSession), *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

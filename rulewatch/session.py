@@ -97,3 +97,12 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(target)
+
+
+def write_parallelism(spark: SparkSession) -> int:
+    """Tasks to use for a partitioned write: the shuffle partition setting.
+
+    An explicit count keeps adaptive execution from coalescing a small result into one
+    task that would then write every partition folder serially.
+    """
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
