@@ -54,3 +54,18 @@ def rows_to_pages(view: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
              .groupBy("page")
              .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(F.struct(F.col("_pos"), doc.alias("d")))).alias("_docs")))
     return pages.select("page", "n", F.to_json(F.struct(F.transform("_docs", lambda x: x["d"]).alias("results"))).alias("raw_json"))
+
+
+def land_raw(raw: DataFrame, path: str, ingested_at: dt.datetime | None = None) -> None:
+    """Append landed rows to the landing table at ``path``; never updates or deletes.
+
+    ``_ingested_at`` defaults to the load time when the rows carry none (or NULL), and a
+    missing ``_source_file`` stays NULL. Duplicates are kept: the landing table records
+    every delivery.
+    """
+    when = F.lit(ingested_at).cast("timestamp_ntz") if ingested_at is not None else F.localtimestamp()
+    ts = F.coalesce(F.col("_ingested_at"), when) if "_ingested_at" in raw.columns else when
+    source = F.col("_source_file") if "_source_file" in raw.columns else F.lit(None).cast("string")
+    rows = raw.select(F.col("raw_json").cast("string").alias("raw_json"), ts.alias("_ingested_at"),
+                      source.alias("_source_file"))
+    rows.write.mode("append").parquet(path)

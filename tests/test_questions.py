@@ -117,3 +117,13 @@ def test_read_json_pages_quarantines_invalid(spark, scratch_dir):
     assert [r._source_file for r in quarantine.collect()] == ["2024/01/b.json"]
     parsed = D.parse_documents(landed_rows).collect()
     assert parsed[0].title == "café"
+
+
+def test_land_raw_appends_with_default_time(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "landing")
+    first = spark.createDataFrame([('{"results": []}',)], "raw_json string")
+    when = dt.datetime(2026, 1, 2, 3, 4, 5)
+    PG.land_raw(first, path, ingested_at=when)
+    PG.land_raw(first, path, ingested_at=when)
+    rows = spark.read.parquet(path).collect()
+    assert [(r._ingested_at, r._source_file) for r in rows] == [(when, None), (when, None)]
