@@ -168,7 +168,10 @@ def document_view(silver_lineage: DataFrame, crosswalk: dict[str, str] | None =
     ``silver_lineage`` is silver with ``_source_file`` and ``_result_pos``. The topic is
     mapped to a regulatory category through ``crosswalk`` (topic label to category).
     """
-    latest = latest_per_document(silver_lineage)
+    # Project first: columns packed into the max_by struct cannot be pruned later.
+    needed = ["document_number", "title", "regulation_type", "agency_name", "publication_date", "primary_topic",
+              "summary", "html_url", "abstract", "pdf_url", "_ingested_at", "_source_file", "_result_pos"]
+    latest = latest_per_document(silver_lineage.select(*needed))
     category = map_topic("primary_topic", crosswalk) if crosswalk else map_topic("primary_topic")
     return latest.select(
         "document_number",

@@ -43,9 +43,11 @@ def public_view(df: DataFrame) -> DataFrame:
 
 def corpus(spark: SparkSession, root: str) -> DataFrame:
     """Search corpus: the silver row that the document view keeps, per document."""
-    latest = D.latest_per_document(silver(spark, root))
-    return latest.select("document_number", "title", "abstract", "summary", "agency_name",
-                         "regulation_type", "primary_topic", "publication_date")
+    cols = ["document_number", "title", "abstract", "summary", "agency_name", "regulation_type", "primary_topic",
+            "publication_date"]
+    # Project first so the entity extraction, which the corpus does not carry, is pruned.
+    latest = D.latest_per_document(silver(spark, root).select(*cols, *D.LINEAGE_COLUMNS, "_ingested_at"))
+    return latest.select(*cols)
 
 
 def ensure_date(df: DataFrame, name: str) -> DataFrame:

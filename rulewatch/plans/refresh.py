@@ -64,5 +64,6 @@ def refresh_company_tables(spark: SparkSession, root: str, silver: DataFrame, ou
 
 def refresh_search_index(spark: SparkSession, silver: DataFrame, out: str) -> DataFrame:
     """Rebuild the search corpus and term table under ``out``; returns the terms."""
-    corpus = materialize(D.latest_per_document(silver).select(*S.CORPUS_COLUMNS), f"{out}/search_corpus")
+    latest = D.latest_per_document(silver.select(*S.CORPUS_COLUMNS, *D.LINEAGE_COLUMNS, "_ingested_at"))
+    corpus = materialize(latest.select(*S.CORPUS_COLUMNS), f"{out}/search_corpus")
     return materialize(S.term_counts(corpus), f"{out}/search_terms")

@@ -30,9 +30,20 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    Parsing and enriching pages is CPU-heavy and narrow, so a small table stored as one
+    file would otherwise run in a single task. A large input already has many splits
+    and is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_feed_pages(spark: SparkSession, root: str) -> DataFrame:
     """The landing table: ``raw_json``, ``_ingested_at``, ``_source_file``."""
-    return read_table(spark, root, FEED_PAGES, ["raw_json", "_ingested_at", "_source_file"])
+    return spread_small_input(read_table(spark, root, FEED_PAGES, ["raw_json", "_ingested_at", "_source_file"]))
 
 
 def read_company_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -40,6 +51,6 @@ def read_company_tables(spark: SparkSession, root: str) -> tuple[DataFrame, Data
     companies = read_table(spark, root, COMPANY_INDEX,
                            ["company_id", "company_name", "primary_ticker", "primary_exchange_code", "cik"])
     characteristics = read_table(spark, root, COMPANY_CHARACTERISTICS, ["company_id", "relationship_type", "value"])
-    reports = read_table(spark, root, REPORT_INDEX,
-                         ["cik", "company_name", "form_type", "filed_date", "fiscal_year", "fiscal_period"])
+    reports = spread_small_input(read_table(spark, root, REPORT_INDEX,
+                         ["cik", "company_name", "form_type", "filed_date", "fiscal_year", "fiscal_period"]))
     return companies, characteristics, reports
