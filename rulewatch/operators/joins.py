@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a job broadcasts without further checks.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest side, in rows, that a job broadcasts: at a few hundred bytes per row this
+# keeps a broadcast near 50 MB. Larger sides take the salted or shuffled path.
+DEFAULT_BROADCAST_ROWS = 250_000
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
