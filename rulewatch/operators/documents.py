@@ -77,7 +77,8 @@ def bronze_with_lineage(raw: DataFrame, strict: bool = False, wrap_bare: bool =
     )
     cols = _element_fields(F.col("_e"), strict) + [F.col("_ingested_at"), F.col("_source_file"), F.col("_result_pos")]
     if with_date_flag:
-        cols.append(J.is_bad_date(J.field(F.col("_e"), "publication_date")).alias("_bad_date"))
+        date_text = J.field(F.col("_e"), "publication_date")
+        cols += [J.is_bad_date(date_text).alias("_bad_date"), date_text.alias("_date_text")]
     return exploded.select(*cols)
 
 
@@ -115,8 +116,9 @@ def quarantine_pages(raw: DataFrame, wrap_bare: bool = False) -> DataFrame:
 
 
 def invalid_dates(bronze_flagged: DataFrame) -> DataFrame:
-    """Bronze rows whose publication date text was present but invalid (kept with NULL)."""
-    return bronze_flagged.where("_bad_date").drop("_bad_date")
+    """Bronze rows whose publication date text was present but invalid (kept with NULL),
+    with that text as ``publication_date_text``."""
+    return bronze_flagged.where("_bad_date").drop("_bad_date").withColumnRenamed("_date_text", "publication_date_text")
 
 
 def repeated_deliveries(bronze: DataFrame) -> DataFrame:

@@ -446,3 +446,11 @@ def upsert_document_view(spark: SparkSession, root: str) -> DataFrame:
 def rows_to_pages(spark: SparkSession, root: str) -> DataFrame:
     """The current document view as API-shaped pages of 100 documents."""
     return PG.rows_to_pages(L.public_view(L.document_view(spark, root)))
+
+
+def invalid_publication_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered documents whose publication date was present but not a valid yyyy-mm-dd
+    date: kept in bronze with a NULL date, listed here with the text that arrived."""
+    flagged = D.bronze_with_lineage(read_feed_pages(spark, root), with_date_flag=True)
+    return D.invalid_dates(flagged).select("document_number", "title", "publication_date_text", "_ingested_at",
+                                           "_source_file")

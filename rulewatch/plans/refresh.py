@@ -39,7 +39,7 @@ def refresh_regulation_layers(spark: SparkSession, root: str, out: str, **backen
     materialize(D.quarantine_pages(raw), f"{out}/quarantine")
     flagged = materialize(D.bronze_with_lineage(raw, with_date_flag=True), f"{out}/bronze_flagged")
     materialize(D.invalid_dates(flagged), f"{out}/quarantine_dates")
-    bronze = materialize(flagged.drop("_bad_date"), f"{out}/bronze")
+    bronze = materialize(flagged.drop("_bad_date", "_date_text"), f"{out}/bronze")
     silver = materialize(E.enrich_documents(bronze, **backends), f"{out}/silver")
     gold = materialize(D.gold_rollup(silver), f"{out}/gold", ["publication_date"])
     return gold.select("publication_date", "regulation_type", "primary_topic", "agency_name", "regulation_count",

@@ -175,3 +175,36 @@ def test_layer_laws_on_shared_tables(spark, sf001):
     assert counts["silver"] == counts["bronze"] and counts["gold"] <= counts["silver"]
     gold = jobs.gold_rollup(spark, sf001)
     assert gold.agg(F.sum("regulation_count")).first()[0] == counts["silver"]
+
+
+def test_invalid_publication_dates_match_python(spark, sf01):
+    import datetime as dt
+    import re
+
+    from rulewatch.plans import jobs
+
+    want = []
+    for r in spark.read.parquet(f"{sf01}/feed_pages.parquet").collect():
+        try:
+            page = json.loads(r.raw_json)
+        except ValueError:
+            continue
+        results = page.get("results") if isinstance(page, dict) else None
+        if not isinstance(results, list):
+            continue
+        for e in results:
+            if not isinstance(e, dict) or e.get("publication_date") is None:
+                continue
+            text = e["publication_date"]
+            text = text if isinstance(text, str) else json.dumps(text)
+            ok = False
+            if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+                try:
+                    dt.date.fromisoformat(text)
+                    ok = True
+                except ValueError:
+                    ok = False
+            if not ok:
+                want.append(text)
+    got = [r.publication_date_text for r in jobs.invalid_publication_dates(spark, sf01).collect()]
+    assert sorted(got) == sorted(want) and want
