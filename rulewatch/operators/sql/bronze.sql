@@ -9,9 +9,11 @@ SELECT
   CASE WHEN json_type(e, '$."agencies"') <> 'NULL' THEN json_extract(e, '$."agencies"')::VARCHAR END AS agencies_json,
   json_extract_string(e, '$."html_url"') AS html_url,
   json_extract_string(e, '$."pdf_url"') AS pdf_url,
-  _ingested_at
+  _ingested_at, _source_file, _result_pos
 FROM (
-  SELECT _ingested_at, unnest(from_json(json_extract(raw_json::JSON, '$."results"'), '["JSON"]')) AS e
+  SELECT _ingested_at, _source_file,
+         unnest(from_json(json_extract(raw_json::JSON, '$."results"'), '["JSON"]')) AS e,
+         generate_subscripts(from_json(json_extract(raw_json::JSON, '$."results"'), '["JSON"]'), 1) - 1 AS _result_pos
   FROM feed_pages
   WHERE json_valid(raw_json) AND json_type(raw_json::JSON, '$."results"') = 'ARRAY'
 )
