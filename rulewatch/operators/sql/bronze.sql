@@ -1,4 +1,4 @@
--- Bronze rows: one per element of a landed page's "results" array (DuckDB).
+-- Bronze fields of each element in "elements": exact keys, strings as they are, other values as JSON (DuckDB).
 SELECT
   json_extract_string(e, '$."document_number"') AS document_number,
   json_extract_string(e, '$."title"') AS title,
@@ -10,10 +10,4 @@ SELECT
   json_extract_string(e, '$."html_url"') AS html_url,
   json_extract_string(e, '$."pdf_url"') AS pdf_url,
   _ingested_at, _source_file, _result_pos
-FROM (
-  SELECT _ingested_at, _source_file,
-         unnest(from_json(json_extract(raw_json::JSON, '$."results"'), '["JSON"]')) AS e,
-         generate_subscripts(from_json(json_extract(raw_json::JSON, '$."results"'), '["JSON"]'), 1) - 1 AS _result_pos
-  FROM feed_pages
-  WHERE json_valid(raw_json) AND json_type(raw_json::JSON, '$."results"') = 'ARRAY'
-)
+FROM elements
