@@ -103,3 +103,19 @@ def approx_filing_metrics(filings: DataFrame, rsd: float = APPROX_RSD) -> DataFr
         F.count(F.lit(1)).alias("filing_count"),
         F.approx_count_distinct("cik", rsd).alias("approx_company_count"),
     )
+
+
+def agency_activity(gold: DataFrame) -> DataFrame:
+    """Per agency and publication month: regulations, distinct types and distinct topics.
+
+    Reads the rollup without its document lists; NULL agency and NULL date form groups of
+    their own. Distinct counts are taken at this grain from the rollup's key columns.
+    """
+    return (
+        gold.select("agency_name", F.trunc("publication_date", "month").alias("publication_month"),
+                    "regulation_type", "primary_topic", "regulation_count")
+        .groupBy("agency_name", "publication_month")
+        .agg(F.sum("regulation_count").cast("bigint").alias("total_regulations"),
+             F.count_distinct("regulation_type").alias("document_types"),
+             F.count_distinct("primary_topic").alias("topics"))
+    )

@@ -454,3 +454,8 @@ def invalid_publication_dates(spark: SparkSession, root: str) -> DataFrame:
     flagged = D.bronze_with_lineage(read_feed_pages(spark, root), with_date_flag=True)
     return D.invalid_dates(flagged).select("document_number", "title", "publication_date_text", "_ingested_at",
                                            "_source_file")
+
+
+def agency_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Regulations per agency and publication month, with distinct types and topics."""
+    return M.agency_activity(L.gold(spark, root))
