@@ -189,3 +189,15 @@ def top_companies_by_category(docs: DataFrame, member_rows: DataFrame, k: int =
     head = top_k(groups, [desc("regulation_count"), asc("company_name"), asc("primary_ticker")], k)
     return head.select(F.col("position").cast("int").alias("position"), "company_name", "primary_ticker",
                        "regulation_count", "category_count")
+
+
+def ticker_exposure_by_category(exposure: DataFrame, filings: DataFrame) -> DataFrame:
+    """Per ticker and regulatory category: distinct documents exposing the ticker and its
+    related filing rows (0 when none); the breakdown behind a company page."""
+    e = exposure.groupBy("primary_ticker", "regulatory_category").agg(
+        F.count_distinct("document_number").alias("documents"))
+    f = filings.where(F.col("primary_ticker").isNotNull()).groupBy("primary_ticker", "regulatory_category").agg(
+        F.count(F.lit(1)).alias("filing_rows"))
+    return e.join(f, ["primary_ticker", "regulatory_category"], "left").select(
+        "primary_ticker", "regulatory_category", "documents",
+        F.coalesce("filing_rows", F.lit(0)).cast("bigint").alias("filing_rows"))

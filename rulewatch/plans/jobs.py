@@ -459,3 +459,9 @@ def invalid_publication_dates(spark: SparkSession, root: str) -> DataFrame:
 def agency_activity(spark: SparkSession, root: str) -> DataFrame:
     """Regulations per agency and publication month, with distinct types and topics."""
     return M.agency_activity(L.gold(spark, root))
+
+
+def ticker_exposure_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and category: documents exposing it and its related filing rows."""
+    ci = L.CompanyInputs(spark, root)
+    return R.ticker_exposure_by_category(ci.exposure(), ci.related_filings())
