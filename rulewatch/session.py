@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -66,36 +67,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
 
 
-_SHIPPED: set[str] = set()
+# The folder of each application's package zip; removed when this process ends.
+_SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers that run pandas UDFs.
+    """Make this package importable in Python workers, once per application.
 
-    On a cluster the package is normally shipped with ``--py-files``. When the shared
-    folder is a plain path, a zip of the package is written there once per application
-    and added with ``addPyFile``; a URI-style folder is left to the deployment.
+    A zip of the package is added with ``addPyFile``: the application hands it to every
+    executor itself, so no shared folder or particular file system is needed.
     """
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    _SHIPPED.add(app)
-    base = shared_dir(spark)
-    if "://" in base and not base.startswith("file://"):
-        return
-    base = base[len("file://"):] if base.startswith("file://") else base
-    import zipfile
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    os.makedirs(base, exist_ok=True)
-    target = os.path.join(base, f"rulewatch-{app}-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg_dir):
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = _SHIPPED[sc.applicationId] = tempfile.TemporaryDirectory(prefix="rulewatch-package-")
+    target = os.path.join(os.path.realpath(folder.name), f"rulewatch-{sc.applicationId}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for parent, _, files in os.walk(package):
             for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(parent, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(target)
 
 
