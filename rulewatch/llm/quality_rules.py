@@ -24,7 +24,7 @@ RULES: dict[str, str] = {
     "repeated_words": "100 * n_repeat_words > 50 * n_words",
     "symbols": "10 * n_symbols > n_words",
     "exclamations": "10 * n_exclamations > 3 * n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "100 * n_dup_lines > 50 * n_lines",
     "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
 }
 
