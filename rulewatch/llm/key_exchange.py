@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text bytes that one chunk of a corpus holds; also sets how many keys a range task sees.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 
 ASK_SCHEMA = "bucket int, chunk int, keys binary, facts binary"
 ANSWER_SCHEMA = "chunk int, keys binary, facts binary"
