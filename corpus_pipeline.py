@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulewatch.llm import decontamination, ngram_join, source_mix, token_files, toxicity
+from rulewatch.llm.labelled_sample import labelled_texts
 from rulewatch.session import run_dir
 from rulewatch.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier learned from ``labels`` does not find toxic."""
-    labelled = docs.select("doc_id", "text").join(read_table(spark, folder, "labels", ["doc_id", "toxic"]), "doc_id")
+    labelled = labelled_texts(docs, read_table(spark, folder, "labels"), "toxic")
     scored = toxicity.score(docs, toxicity.fit(labelled), result_col="_toxicity")
     return scored.where("_toxicity < 0.5").drop("_toxicity")
 

@@ -8,13 +8,23 @@ from pyspark.sql import functions as F
 _STEPS = 1 << 30
 
 
-def sample_rows(rows: DataFrame, text_col: str, max_rows: int) -> DataFrame:
+def sample_rows(rows: DataFrame, by: str, max_rows: int) -> DataFrame:
     """About ``max_rows`` of ``rows``, or all if there are fewer.
 
-    A row is chosen by the hash of its text, so reruns agree and copies of a text are chosen
-    together.
+    A row is chosen by the hash of column ``by``, so reruns agree; sampled by text, copies of a
+    text are chosen together.
     """
     count = rows.count()
     if count <= max_rows:
         return rows
-    return rows.where(F.pmod(F.xxhash64(F.col(text_col)), F.lit(_STEPS)) < int(_STEPS * max_rows / count))
+    return rows.where(F.pmod(F.xxhash64(F.col(by)), F.lit(_STEPS)) < int(_STEPS * max_rows / count))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = 20_000) -> DataFrame:
+    """``text`` and ``label`` of about ``max_rows`` documents that ``labels`` covers.
+
+    The labels are sampled before they meet the texts: what is left is small enough to go to
+    every task, so no text is shuffled.
+    """
+    known = sample_rows(labels.select("doc_id", label).where(F.col(label).isNotNull()), "doc_id", max_rows)
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", label)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rulewatch.llm import (decontamination, language_id, ngram_join, quality_model, quality_rules, source_mix,
                            substring_dedup, token_files, toxicity, url_filters)
+from rulewatch.llm.labelled_sample import labelled_texts
 from rulewatch.session import run_dir
 from rulewatch.sources.tables import read_table
 
@@ -26,11 +27,6 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def _labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    labels = read_table(spark, folder, "labels", ["doc_id", label])
-    return labels.join(read_table(spark, folder, "documents", ["doc_id", "text"]), "doc_id")
-
-
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of what is left."""
     kept = substring_dedup.remove_repeated_passages(read_table(spark, folder, "documents", ["doc_id", "text"]))
@@ -62,16 +58,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of each document, learned from four of five folds."""
-    model = toxicity.fit(_labelled(spark, folder, "toxic").where(_fold(5) != 0))
-    scored = toxicity.score(read_table(spark, folder, "documents", ["doc_id", "text"]), model, result_col="score")
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    labels = read_table(spark, folder, "labels").where(_fold(5) != 0)
+    scored = toxicity.score(docs, toxicity.fit(labelled_texts(docs, labels, "toxic")), result_col="score")
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of each document, learned from two of three folds."""
-    model = quality_model.fit(_labelled(spark, folder, "quality").where(_fold(3) != 1))
-    scored = quality_model.score(read_table(spark, folder, "documents", ["doc_id", "text"]), model, result_col="score")
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    labels = read_table(spark, folder, "labels").where(_fold(3) != 1)
+    scored = quality_model.score(docs, quality_model.fit(labelled_texts(docs, labels, "quality")), result_col="score")
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
