@@ -11,6 +11,7 @@ matrix over whole documents.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,7 +29,7 @@ END_ID = 2
 # Tokens after which a matrix is closed; a longer document still gets one of its own.
 MATRIX_TOKENS = 2 << 20
 # Distinct text pieces whose ids a worker keeps at hand.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 800_000
 
 _FILE_SCHEMA = ("shard int, matrix int, n_tokens long, doc_ids binary, doc_tokens binary, "
                 "planes array<binary>, zeros array<long>")
@@ -60,14 +61,15 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in order: the planes are undone from the lowest to the highest."""
-        ids = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        ids = np.zeros(self.size, kind)
         for level, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane.view(np.uint8), count=self.size, bitorder="little").view(bool)
             before = np.empty_like(ids)
             before[~ones] = ids[:zeros]
-            before[ones] = ids[zeros:] | np.uint32(1 << level)
+            before[ones] = ids[zeros:] | kind(1 << level)
             ids = before
-        return ids
+        return ids.astype(np.uint32)
 
     def _ones(self, level: int, position: int) -> int:
         """Set bits of a plane before ``position``."""
@@ -122,9 +124,10 @@ class WaveletMatrix:
 class PieceEncoder:
     """Encode texts with a ``tokenizers`` file, each distinct piece once.
 
-    A byte-level tokenizer starts a new token at a space between two other characters, so
-    text can be cut there and the ids of the pieces joined. A text with other white space
-    next to a space is encoded in one go.
+    A byte-level tokenizer never joins what lies before a single space or line break to what
+    comes after, so texts are cut there and the ids of their pieces joined. Texts with other
+    white space at a cut, or with strings that stand for special tokens, are encoded in one
+    go, as are all texts if the tokenizer splits differently.
     """
 
     def __init__(self, definition: str) -> None:
@@ -132,30 +135,54 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        parts = json.loads(definition)
+        split = parts["pre_tokenizer"] or {}
+        self.special = [token["content"] for token in parts["added_tokens"]]
+        self.line_break = self._ids("\n")
+        self.in_pieces = (parts["normalizer"] is None and split.get("type") == "ByteLevel" and split.get(
+            "use_regex", True) and not split["add_prefix_space"] and len(self.line_break) == 1)
+        # By piece: the first one of a text begins with a space, one after a line break with it.
+        # None marks pieces whose texts have to be encoded in one go.
         self.known: dict[str, bytes | None] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _learn(self, pieces: list[str], words: list[str], before: bytes = b"") -> None:
+        """Encode ``words`` as lines of one text and note the ids of each."""
+        if pieces:
+            ids = self._ids("\n".join(words))
+            cuts = np.flatnonzero(ids == self.line_break[0]) * 4
+            data = ids.tobytes()
+            self.known.update(zip(pieces, [before + data[a:b] for a, b in zip(
+                [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(data)])], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers."""
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
+        if not self.in_pieces:
+            return [self._ids(text).tobytes() for text in texts]
         known = self.known
-        # The first piece has no space before it; a leading mark keeps it apart from the others.
-        pieces = [text.split(" ") for text in texts]
+        if len(known) > KNOWN_PIECES:
+            known.clear()
+        pieces = [(" " + text.replace("\n", " \n")).split(" ")[1:] for text in texts]
         for p in pieces:
             p[0] = " " + p[0]
-        new = {x for p in pieces for x in p if x not in known}
-        for x in [x for x in new if not x.strip() or x[-1].isspace() or x[0] != " " and x[0].isspace()]:
-            known[x] = None
-            new.discard(x)
-        new = list(new)
-        known.update(zip(new, self._encode([x[1:] if x[0] == " " else " " + x for x in new])))
-        out: list[bytes] = []
+        new = set().union(*pieces).difference(known)
+        whole = {x for x in new if not x.strip() or x[-1].isspace() or x[1:2].isspace() or x[0] not in " \n" and (
+            x[0].isspace()) or any(token in x for token in self.special)}
+        known.update(dict.fromkeys(whole))
+        inner, first, line = [], [], []
+        for x in new - whole:
+            (first if x[0] == " " else line if x[0] == "\n" else inner).append(x)
+        self._learn(inner, [" " + x for x in inner])
+        self._learn(first, [x[1:] for x in first])
+        self._learn(line, [x[1:] for x in line], self.line_break.tobytes())
+        out = []
         for text, p in zip(texts, pieces):
-            ids = [known[x] for x in p]
-            out.append(self._encode([text])[0] if None in ids else b"".join(ids))
+            try:
+                out.append(b"".join(map(known.__getitem__, p)))
+            except TypeError:  # one of the pieces is None
+                out.append(self._ids(text).tobytes())
         return out
 
 
