@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulewatch.session import run_dir
+from rulewatch.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, row_count_at_most
+from rulewatch.session import ensure_checkpoint_dir, run_dir
 
 RANGES = 4096  # hash ranges of each histogram level
 
@@ -66,13 +67,18 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats:
     budget = sources.withColumn("copies", F.when(F.col("source_size") > 0, F.floor(
         F.col("target") / F.col("source_size"))).otherwise(0).cast("int")).withColumn(
         "budget", F.col("target") - F.col("copies") * F.col("source_size"))
+    ensure_checkpoint_dir(spark)
+    budget = budget.checkpoint()
+    # Tables with a row per source go to every task unless there are very many sources, so the
+    # documents of a large source stay spread over all tasks.
+    spread = F.broadcast if row_count_at_most(budget, DEFAULT_BROADCAST_ROWS) else lambda table: table
 
     ordered = Window.partitionBy("source").orderBy("range")
     split = (coarse.withColumn("below", F.sum("size").over(ordered) - F.col("size")).alias("c")
              .join(budget.alias("b"), F.col("c.source").eqNullSafe(F.col("b.source")))
              .where("below <= budget and below + size > budget")
              .select("c.source", "range", (F.col("budget") - F.col("below")).alias("rest")))
-    fine = (sized.alias("s").join(split.alias("p"), F.col("s.source").eqNullSafe(F.col("p.source")) & (
+    fine = (sized.alias("s").join(spread(split.alias("p")), F.col("s.source").eqNullSafe(F.col("p.source")) & (
         F.floor(F.col("place") / RANGES) == F.col("range")))
             .groupBy("s.source", "range", "rest", F.pmod("place", F.lit(RANGES)).alias("part"))
             .agg(F.sum("size").alias("size")))
@@ -96,7 +102,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
     weight. The choice depends only on the documents, so reruns agree. Null texts have no
     words; rows with equal id and text are chosen together. An empty table stays empty.
     """
-    plan = plan_mix(docs, weights, max_repeats, id_col, text_col, source_col).alias("mix_plan")
+    plan, _ = broadcast_if_bounded(plan_mix(docs, weights, max_repeats, id_col, text_col, source_col).checkpoint())
+    plan = plan.alias("mix_plan")
     copies = F.col("mix_plan.copies") + (_place(f"mix_docs.{id_col}", f"mix_docs.{text_col}") < F.col(
         "mix_plan.threshold")).cast("int")
     return docs.alias("mix_docs").join(plan, F.col(f"mix_docs.{source_col}").eqNullSafe(F.col("mix_plan.source"))).select(
