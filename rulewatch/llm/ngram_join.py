@@ -39,7 +39,7 @@ SHARED_PART = 0.15
 # Weight of list lengths when choosing how many lists to set aside.
 SKIP_FACTOR = 0.01
 # Text bytes in one block of a search; a task holds two blocks at most.
-BLOCK_TEXT = 8 << 20
+BLOCK_TEXT = 4 << 20
 
 
 def ngram_sets(texts: pa.ChunkedArray | pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

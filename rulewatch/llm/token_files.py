@@ -29,7 +29,7 @@ END_ID = 2
 # Tokens after which a matrix is closed; a longer document still gets one of its own.
 MATRIX_TOKENS = 2 << 20
 # Distinct text pieces whose ids a worker keeps at hand.
-KNOWN_PIECES = 800_000
+KNOWN_PIECES = 200_000
 
 _FILE_SCHEMA = ("shard int, matrix int, n_tokens long, doc_ids binary, doc_tokens binary, "
                 "planes array<binary>, zeros array<long>")
