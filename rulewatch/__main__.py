@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding <table>.parquet")
     parser.add_argument("--out", help="write the result as Parquet here (replacing it)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; by default the one spark-submit was given")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     result = getattr(jobs, args.job)(spark, args.tables)

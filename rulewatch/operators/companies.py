@@ -20,11 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulewatch.functions.text import INDUSTRY_RULES, OTHER_CATEGORY, categorize
-from rulewatch.operators.joins import DEFAULT_BROADCAST_ROWS, few_key_join
+from rulewatch.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, few_key_join
 
 INDUSTRY_GROUP = "sec_industry_group"
 # Filing forms that count as related filings.
@@ -232,6 +232,48 @@ def document_impact(view: DataFrame, cstats: DataFrame, fstats: DataFrame, ticke
     )
 
 
+def document_impact_by_category(view: DataFrame, member_rows: DataFrame, pair_filings: DataFrame,
+                                tickers: int = 10) -> DataFrame:
+    """``document_impact`` from two small tables instead of rows per document.
+
+    A document's companies depend only on its category and its filings only on category and
+    date. Both tables are joined straight to the documents, with the tickers already cut.
+    """
+    companies = category_company_stats(member_rows).withColumn("top_tickers", F.slice("top_tickers", 1, tickers))
+    filings = pair_filings.groupBy("regulatory_category", "publication_date").agg(
+        F.count(F.lit(1)).alias("related_filing_count"))
+    filings, _ = broadcast_if_bounded(filings)  # a row per category and day
+    return (
+        view.join(F.broadcast(companies), "regulatory_category", "left")
+        .join(filings, ["regulatory_category", "publication_date"], "left")
+        .select(
+            *[c for c in view.columns if not c.startswith("_")],
+            F.coalesce("affected_company_count", F.lit(0)).cast("bigint").alias("affected_company_count"),
+            F.coalesce("related_filing_count", F.lit(0)).cast("bigint").alias("related_filing_count"),
+            F.col("top_tickers").alias("top_affected_tickers"),
+        )
+    )
+
+
+def filing_activity(docs: DataFrame, pair_filings: DataFrame) -> DataFrame:
+    """Related filings per form type and month offset from publication, and how many came before or after.
+
+    Filings are the same for all documents of a category and date, so each filing row counts
+    once for every such document instead of being repeated.
+    """
+    published = docs.groupBy("regulatory_category", "publication_date").agg(F.count("document_number").alias("_docs"))
+    rows = pair_filings.join(published, ["regulatory_category", "publication_date"])
+    offset = (_month_index(F.col("filed_date")) - _month_index(F.col("publication_date"))).cast("int")
+
+    def counted(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_docs"))), F.lit(0)).cast("bigint")
+
+    return rows.groupBy("form_type", offset.alias("month_offset")).agg(
+        F.sum("_docs").cast("bigint").alias("filing_count"),
+        counted(F.col("filed_date") < F.col("publication_date")).alias("before_count"),
+        counted(F.col("filed_date") > F.col("publication_date")).alias("after_count"))
+
+
 def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every value of a declared key held by more than one row, with its row count."""
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)

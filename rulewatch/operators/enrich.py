@@ -55,10 +55,14 @@ DEADLINE_PATTERN = (
     r"([0-9]{4}-[0-9]{2}-[0-9]{2}|[A-Z][a-z]+ [0-9]{1,2}, [0-9]{4})"
 )
 
-SUMMARY_PROMPT = "Summarize this regulation in 2 sentences: "
+SUMMARY_PROMPT = (
+    "You write briefs for compliance officers. Say in at most two plain sentences what changes and for "
+    "whom. Use only the text below.\n\n"
+)
 ENTITY_PROMPT = (
-    "Extract the following from this regulation as JSON: industry, affected_parties, "
-    "compliance_deadline. If not found, use null. Regulation: "
+    'Reply with one JSON object and nothing else. Its keys are "industry" (the sector that must act), '
+    '"affected_parties" (who has to comply) and "compliance_deadline" (a date as written). Give null for '
+    "anything the text below leaves open.\n\n"
 )
 
 

@@ -24,7 +24,7 @@ from rulewatch.operators import reports as R
 from rulewatch.operators import search as S
 from rulewatch.plans import layers as L
 from rulewatch.plans import refresh as RF
-from rulewatch.session import run_dir
+from rulewatch.session import job_dir
 from rulewatch.streaming import incremental as ST
 from rulewatch.sources import files as FS
 from rulewatch.sources import pages as PG
@@ -390,20 +390,20 @@ def classify_topic_with_model(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- refresh jobs
 
 def refresh_regulation_layers(spark: SparkSession, root: str) -> DataFrame:
-    """Write bronze, silver and gold (with quarantines) to a fresh folder; returns gold."""
-    return RF.refresh_regulation_layers(spark, root, run_dir(spark, "regulation-layers"))
+    """Write bronze, silver and gold (with quarantines) to their lasting folder, replacing the last refresh; returns gold."""
+    return RF.refresh_regulation_layers(spark, root, job_dir(spark, "regulation-layers", root))
 
 
 def refresh_company_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Write the company tables and enriched documents to a fresh folder; returns them."""
-    out = run_dir(spark, "company-tables")
+    """Write the company tables and enriched documents to their lasting folder, replacing the last refresh; returns them."""
+    out = job_dir(spark, "company-tables", root)
     silver = RF.materialize(L.silver(spark, root), f"{out}/silver")
     return RF.refresh_company_tables(spark, root, silver, out)
 
 
 def refresh_search_index(spark: SparkSession, root: str) -> DataFrame:
-    """Write the search corpus and term table to a fresh folder; returns the terms."""
-    out = run_dir(spark, "search-index")
+    """Write the search corpus and term table to their lasting folder, replacing the last refresh; returns the terms."""
+    out = job_dir(spark, "search-index", root)
     silver = RF.materialize(L.silver(spark, root), f"{out}/silver")
     return RF.refresh_search_index(spark, silver, out)
 
@@ -417,28 +417,28 @@ def _pages_source(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     """Land pages as a stream into the append-only landing table; returns it."""
-    paths = ST.StreamPaths(run_dir(spark, "landing"))
+    paths = ST.StreamPaths(job_dir(spark, "landing", root))
     ST.ingest_stream(_pages_source(spark, root), paths).awaitTermination()
     return ST.read_batches(spark, paths.landing).select("raw_json", "_ingested_at", "_source_file")
 
 
 def stream_silver(spark: SparkSession, root: str) -> DataFrame:
     """Bronze and silver kept current from the page stream; returns silver."""
-    paths = ST.StreamPaths(run_dir(spark, "silver-stream"))
+    paths = ST.StreamPaths(job_dir(spark, "silver-stream", root))
     ST.pages_stream(_pages_source(spark, root), paths, update_gold=False, update_view=False).awaitTermination()
     return ST.read_silver(spark, paths)
 
 
 def stream_gold_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Gold kept current from the page stream by recomputing touched dates; returns gold."""
-    paths = ST.StreamPaths(run_dir(spark, "gold-stream"))
+    paths = ST.StreamPaths(job_dir(spark, "gold-stream", root))
     ST.pages_stream(_pages_source(spark, root), paths, update_view=False).awaitTermination()
     return ST.read_gold(spark, paths)
 
 
 def upsert_document_view(spark: SparkSession, root: str) -> DataFrame:
     """The document view upserted from the page stream; returns the stored view."""
-    paths = ST.StreamPaths(run_dir(spark, "view-stream"))
+    paths = ST.StreamPaths(job_dir(spark, "view-stream", root))
     ST.pages_stream(_pages_source(spark, root), paths, update_gold=False).awaitTermination()
     return ST.read_view(spark, paths)
 
@@ -456,6 +456,12 @@ def invalid_publication_dates(spark: SparkSession, root: str) -> DataFrame:
                                            "_source_file")
 
 
+def filing_activity_around_publication(spark: SparkSession, root: str) -> DataFrame:
+    """Related filings per form type and month offset from publication: do companies file before or after a rule?"""
+    ci = L.CompanyInputs(spark, root)
+    return C.filing_activity(ci.docs, ci.pair_filings())
+
+
 def agency_activity(spark: SparkSession, root: str) -> DataFrame:
     """Regulations per agency and publication month, with distinct types and topics."""
     return M.agency_activity(L.gold(spark, root))

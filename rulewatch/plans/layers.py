@@ -100,4 +100,4 @@ class CompanyInputs:
 
     def document_impact(self) -> DataFrame:
         from rulewatch.operators import companies as C
-        return C.document_impact(self.docs, self.company_stats(), self.filing_stats())
+        return C.document_impact_by_category(self.docs, self.members, self.pair_filings())

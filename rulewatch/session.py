@@ -7,6 +7,7 @@ folder of its own under the system temporary directory.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -25,9 +26,13 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "rulewatch", **conf: str) -> SparkSession:
-    """Build a session with the settings the jobs expect (used by the command line and tests)."""
-    builder = (SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+def build_session(master: str | None = None, app_name: str = "rulewatch", **conf: str) -> SparkSession:
+    """Build a session with the settings the jobs expect (used by the command line and tests).
+
+    Without ``master``, the one given to ``spark-submit`` counts, or Spark's own default.
+    """
+    builder = SparkSession.builder.master(master) if master else SparkSession.builder
+    builder = (builder.appName(app_name).config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
@@ -61,6 +66,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, name: str, root: str) -> str:
+    """The lasting folder of a job that reads the tables in ``root``.
+
+    The same job over the same tables gets the same folder in every run, so refreshes replace
+    their last result and streams go on from their checkpoint.
+    """
+    return f"{shared_dir(spark)}/{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared folder."""
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():

@@ -160,3 +160,19 @@ def test_salted_fallback_equals_broadcast(spark, sf001):
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in broadcast.collect())
+
+
+def test_filing_activity_counts_related_filings(spark, sf001):
+    ci = L.CompanyInputs(spark, sf001)
+    want = Counter()
+    for r in ci.related_filings().select("form_type", "filed_date", "regulation_date").collect():
+        offset = (r.filed_date.year - r.regulation_date.year) * 12 + r.filed_date.month - r.regulation_date.month
+        want[r.form_type, offset, "all"] += 1
+        want[r.form_type, offset, "before"] += r.filed_date < r.regulation_date
+        want[r.form_type, offset, "after"] += r.filed_date > r.regulation_date
+    got = C.filing_activity(ci.docs, ci.pair_filings()).collect()
+    assert got and len(got) == len({k[:2] for k in want})
+    for r in got:
+        assert -3 <= r.month_offset <= 3
+        assert (r.filing_count, r.before_count, r.after_count) == tuple(
+            want[r.form_type, r.month_offset, which] for which in ("all", "before", "after"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rulewatch.operators import documents as D
 from rulewatch.operators import enrich as E
 from rulewatch.operators import questions as Q
+from rulewatch.plans import jobs
 from rulewatch.sources import files as FS
 from rulewatch.sources import pages as PG
 
@@ -127,3 +128,12 @@ def test_land_raw_appends_with_default_time(spark, scratch_dir):
     PG.land_raw(first, path, ingested_at=when)
     rows = spark.read.parquet(path).collect()
     assert [(r._ingested_at, r._source_file) for r in rows] == [(when, None), (when, None)]
+
+
+def test_replies_are_about_the_document_asked_about(spark, sf01):
+    questions = spark.read.parquet(os.path.join(sf01, "questions.parquet"))
+    named = questions.select("question_id", F.trim("doc_number").alias("asked"), Q.named_number("question").alias("named"))
+    want = {r.question_id: r.named or r.asked or None for r in named.collect()}
+    replies = jobs.answer_agent_questions(spark, sf01).collect()
+    assert {r.question_id: r.doc_number for r in replies} == want
+    assert all(r.reply for r in replies)
