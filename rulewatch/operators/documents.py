@@ -33,40 +33,26 @@ REASON_NO_RESULTS = "no_results"
 REASON_EMPTY_RESULTS = "empty_results"
 
 
-def _with_variant(raw: DataFrame, strict: bool) -> DataFrame:
-    parse = F.parse_json if strict else F.try_parse_json
-    return raw.withColumn("_v", parse(F.col("raw_json")))
-
-
-def _element_fields(e: Column, strict: bool) -> list[Column]:
-    date_text = J.field(e, "publication_date")
-    date = J.strict_date(date_text)
-    if strict:
-        date = F.when(
-            J.is_bad_date(date_text),
-            F.raise_error(F.concat(F.lit("invalid publication_date: "), date_text)).cast("date"),
-        ).otherwise(date)
+def _element_fields(e: Column) -> list[Column]:
     return [
         J.field(e, "document_number").alias("document_number"),
         J.field(e, "title").alias("title"),
         J.field(e, "abstract").alias("abstract"),
         J.field(e, "type").alias("regulation_type"),
-        date.alias("publication_date"),
+        J.strict_date(J.field(e, "publication_date")).alias("publication_date"),
         J.json_text(e, "agencies").alias("agencies_json"),
         J.field(e, "html_url").alias("html_url"),
         J.field(e, "pdf_url").alias("pdf_url"),
     ]
 
 
-def bronze_with_lineage(raw: DataFrame, strict: bool = False, wrap_bare: bool = False,
-                        with_date_flag: bool = False) -> DataFrame:
+def bronze_with_lineage(raw: DataFrame, wrap_bare: bool = False, with_date_flag: bool = False) -> DataFrame:
     """Bronze rows plus ``_source_file`` and ``_result_pos`` (position in the page).
 
-    ``strict`` fails the job on invalid JSON or an invalid publication date.
     ``wrap_bare`` also reads a bare document object as a one-element page.
     ``with_date_flag`` adds ``_bad_date`` for rows whose date text was set aside.
     """
-    v = _with_variant(raw, strict)
+    v = raw.withColumn("_v", F.try_parse_json("raw_json"))
     elements = J.array_field("_v", "results")
     if wrap_bare:
         bare = J.is_object("_v") & J.has_key("_v", "document_number") & ~J.has_key("_v", "results")
@@ -75,21 +61,33 @@ def bronze_with_lineage(raw: DataFrame, strict: bool = False, wrap_bare: bool =
         "_ingested_at", "_source_file",
         F.posexplode(elements).alias("_result_pos", "_e"),
     )
-    cols = _element_fields(F.col("_e"), strict) + [F.col("_ingested_at"), F.col("_source_file"), F.col("_result_pos")]
+    cols = _element_fields(F.col("_e")) + [F.col("_ingested_at"), F.col("_source_file"), F.col("_result_pos")]
     if with_date_flag:
         date_text = J.field(F.col("_e"), "publication_date")
         cols += [J.is_bad_date(date_text).alias("_bad_date"), date_text.alias("_date_text")]
     return exploded.select(*cols)
 
 
+def require_valid_pages(raw: DataFrame) -> None:
+    """Raise if any landed row is not valid JSON or holds an invalid publication date."""
+    broken = raw.where(F.col("raw_json").isNotNull() & F.try_parse_json("raw_json").isNull()).select("_source_file").take(1)
+    if broken:
+        raise ValueError(f"invalid JSON in {broken[0][0]}")
+    dates = invalid_dates(bronze_with_lineage(raw, with_date_flag=True)).select("publication_date_text", "_source_file").take(1)
+    if dates:
+        raise ValueError(f"invalid publication_date {dates[0][0]!r} in {dates[0][1]}")
+
+
 def parse_documents(raw: DataFrame, strict: bool = False, wrap_bare: bool = False) -> DataFrame:
     """Flatten landed pages into one typed row per delivered document (the bronze layer).
 
     Lenient by default: an invalid date becomes NULL and pages without documents give no
-    rows (see ``quarantine_pages``). With ``strict=True`` the job fails on invalid JSON or
-    an invalid publication date, as a strict warehouse cast would.
+    rows (see ``quarantine_pages``). With ``strict=True`` all pages are checked first, and
+    invalid JSON or an invalid publication date raises an error before any row is delivered.
     """
-    return bronze_with_lineage(raw, strict=strict, wrap_bare=wrap_bare).select(*BRONZE_COLUMNS)
+    if strict:
+        require_valid_pages(raw)
+    return bronze_with_lineage(raw, wrap_bare=wrap_bare).select(*BRONZE_COLUMNS)
 
 
 def quarantine_reason(v: Column) -> Column:

@@ -48,11 +48,11 @@ def test_parse_fields_exact_keys_and_values(spark):
 
 def test_strict_parse_fails_on_bad_date_and_bad_json(spark):
     bad_date = landed(spark, [page(doc("2024-00001", publication_date="2023-13-01"))])
-    with pytest.raises(Exception):
-        D.parse_documents(bad_date, strict=True).collect()
+    with pytest.raises(ValueError, match="2023-13-01"):
+        D.parse_documents(bad_date, strict=True)
     bad_json = landed(spark, ['{"results": [', page(doc("2024-00002"))])
-    with pytest.raises(Exception):
-        D.parse_documents(bad_json, strict=True).collect()
+    with pytest.raises(ValueError, match="invalid JSON"):
+        D.parse_documents(bad_json, strict=True)
     ok = landed(spark, [page(doc("2024-00003"), doc("2024-00004", publication_date=None))])
     assert D.parse_documents(ok, strict=True).count() == 2
 
