@@ -9,6 +9,8 @@ Two facts shape the plans:
   universe, not of the feed), which is broadcast after a size check into the documents.
 * A document's filings depend only on its category and publication date. Filings are
   paired with distinct (category, date) pairs once, and documents join that result.
+  Where only counts are wanted, not even that: ``documents_near`` says how many documents
+  of a category were published around each day, so each filing is read once and weighted.
 
 The filing interval join keys on (padded CIK, publication month): each filing is
 offered to the seven publication months whose +/-3-month window can hold it, and the
@@ -210,10 +212,60 @@ def company_stats_by_category(docs: DataFrame, member_rows: DataFrame) -> DataFr
         "document_number", "affected_company_count", "top_tickers")
 
 
-def filing_stats_by_category_date(docs: DataFrame, pair_filings: DataFrame) -> DataFrame:
+def documents_near(docs: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
+    """Per category and calendar day: documents whose filing window holds that day.
+
+    A filing of a company in the category made on ``filed_date`` is related to exactly
+    ``document_count`` documents. The table grows with the calendar, not with the feed.
+    """
+    published = (docs.where(F.col("regulatory_category").isNotNull() & F.col("publication_date").isNotNull())
+                 .groupBy("regulatory_category", "publication_date").agg(F.count(F.lit(1)).alias("_docs")))
+    return (published.select("regulatory_category", "_docs", _window_days("publication_date", months).alias("filed_date"))
+            .groupBy("regulatory_category", "filed_date").agg(F.sum("_docs").alias("document_count")))
+
+
+def _window_days(date: str, months: int) -> Column:
+    """One row per day on which a filing is related to a document published on ``date``."""
+    return F.explode(F.sequence(F.add_months(date, -months), F.add_months(date, months)))
+
+
+def weighted_filings(docs: DataFrame, member_rows: DataFrame, reports: DataFrame, months: int = WINDOW_MONTHS,
+                     forms: Sequence[str] = RELATED_FORMS) -> DataFrame:
+    """Each filing of each category's companies with the number of documents it is related to.
+
+    ``related_filings`` holds every row of this table ``document_count`` times, so sums of that
+    column replace row counts there, and distinct values are the same.
+    """
+    m, _ = broadcast_if_bounded(member_rows.select("regulatory_category", "primary_ticker", F.col("cik").alias("_cik10")))
+    near, _ = broadcast_if_bounded(documents_near(docs, months))
+    return (related_reports(reports, forms).join(m, "_cik10").drop("_cik10")
+            .join(near, ["regulatory_category", "filed_date"]))
+
+
+def daily_filings(member_rows: DataFrame, reports: DataFrame, by: Sequence[str] = (),
+                  forms: Sequence[str] = RELATED_FORMS) -> DataFrame:
+    """Filings per category and day, and per value of the report columns ``by``.
+
+    Reports are counted per filer and day before they meet the companies, so a filer with a
+    large share of all reports sends one row a day.
+    """
+    per_filer = related_reports(reports, forms).groupBy("_cik10", "filed_date", *by).agg(F.count(F.lit(1)).alias("_n"))
+    m = member_rows.select("regulatory_category", F.col("cik").alias("_cik10"))
+    return per_filer.join(m, "_cik10").groupBy("regulatory_category", "filed_date", *by).agg(
+        F.sum("_n").alias("filing_count"))
+
+
+def filing_counts_by_category_date(docs: DataFrame, daily: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
+    """Related filings of a document, per category and publication date that has any."""
+    dates = docs.select("regulatory_category", "publication_date").distinct()
+    days = dates.select("regulatory_category", "publication_date", _window_days("publication_date", months).alias("filed_date"))
+    return days.join(daily, ["regulatory_category", "filed_date"]).groupBy("regulatory_category", "publication_date").agg(
+        F.sum("filing_count").alias("related_filing_count"))
+
+
+def filing_stats_by_category_date(docs: DataFrame, filing_counts: DataFrame) -> DataFrame:
     """``filing_stats`` computed without building related filings."""
-    counts = pair_filings.groupBy("regulatory_category", "publication_date").agg(
-        F.count(F.lit(1)).alias("related_filing_count"))
+    counts, _ = broadcast_if_bounded(filing_counts)  # a row per category and day
     return docs.select("document_number", "regulatory_category", "publication_date").join(
         counts, ["regulatory_category", "publication_date"]).select("document_number", "related_filing_count")
 
@@ -232,7 +284,7 @@ def document_impact(view: DataFrame, cstats: DataFrame, fstats: DataFrame, ticke
     )
 
 
-def document_impact_by_category(view: DataFrame, member_rows: DataFrame, pair_filings: DataFrame,
+def document_impact_by_category(view: DataFrame, member_rows: DataFrame, filing_counts: DataFrame,
                                 tickers: int = 10) -> DataFrame:
     """``document_impact`` from two small tables instead of rows per document.
 
@@ -240,9 +292,7 @@ def document_impact_by_category(view: DataFrame, member_rows: DataFrame, pair_fi
     date. Both tables are joined straight to the documents, with the tickers already cut.
     """
     companies = category_company_stats(member_rows).withColumn("top_tickers", F.slice("top_tickers", 1, tickers))
-    filings = pair_filings.groupBy("regulatory_category", "publication_date").agg(
-        F.count(F.lit(1)).alias("related_filing_count"))
-    filings, _ = broadcast_if_bounded(filings)  # a row per category and day
+    filings, _ = broadcast_if_bounded(filing_counts)  # a row per category and day
     return (
         view.join(F.broadcast(companies), "regulatory_category", "left")
         .join(filings, ["regulatory_category", "publication_date"], "left")
@@ -255,21 +305,22 @@ def document_impact_by_category(view: DataFrame, member_rows: DataFrame, pair_fi
     )
 
 
-def filing_activity(docs: DataFrame, pair_filings: DataFrame) -> DataFrame:
+def filing_activity(docs: DataFrame, daily: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
     """Related filings per form type and month offset from publication, and how many came before or after.
 
-    Filings are the same for all documents of a category and date, so each filing row counts
-    once for every such document instead of being repeated.
+    ``daily`` counts filings per category, day and form type. Filings are the same for all
+    documents of a category and date, so each count is multiplied by those documents.
     """
     published = docs.groupBy("regulatory_category", "publication_date").agg(F.count("document_number").alias("_docs"))
-    rows = pair_filings.join(published, ["regulatory_category", "publication_date"])
+    days = published.select("*", _window_days("publication_date", months).alias("filed_date"))
+    rows = days.join(daily, ["regulatory_category", "filed_date"]).withColumn("_rows", F.col("_docs") * F.col("filing_count"))
     offset = (_month_index(F.col("filed_date")) - _month_index(F.col("publication_date"))).cast("int")
 
     def counted(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("_docs"))), F.lit(0)).cast("bigint")
+        return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0)).cast("bigint")
 
     return rows.groupBy("form_type", offset.alias("month_offset")).agg(
-        F.sum("_docs").cast("bigint").alias("filing_count"),
+        F.sum("_rows").cast("bigint").alias("filing_count"),
         counted(F.col("filed_date") < F.col("publication_date")).alias("before_count"),
         counted(F.col("filed_date") > F.col("publication_date")).alias("after_count"))
 
@@ -277,3 +328,34 @@ def filing_activity(docs: DataFrame, pair_filings: DataFrame) -> DataFrame:
 def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every value of a declared key held by more than one row, with its row count."""
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
+
+
+def exposure_key_violations(docs: DataFrame, member_rows: DataFrame) -> DataFrame:
+    """(document, company) keys held by more than one exposure row.
+
+    A company repeats in a document exactly as often as in the document's category, so
+    repeats are found there, and only those meet the documents.
+    """
+    repeated = key_violations(member_rows, ["regulatory_category", "company_id"])
+    return few_key_join(docs.select("document_number", "regulatory_category"), repeated, ["regulatory_category"],
+                        salt_of="company_id").select("document_number", "company_id", "row_count")
+
+
+def filing_key_violations(docs: DataFrame, member_rows: DataFrame, reports: DataFrame, months: int = WINDOW_MONTHS,
+                          forms: Sequence[str] = RELATED_FORMS) -> DataFrame:
+    """(document, filer, filing date) keys held by more than one related-filing row.
+
+    Repeats are found per category, filer and day; only those meet the documents of the
+    category, by publication month.
+    """
+    m = member_rows.select("regulatory_category", F.col("cik").alias("_cik10"))
+    per_filer = related_reports(reports, forms).groupBy("_cik10", "cik", "filed_date").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (per_filer.join(m, "_cik10").groupBy("regulatory_category", "cik", "filed_date")
+                .agg(F.sum("_n").alias("row_count")).where("row_count > 1")
+                .withColumn("_month", F.explode(F.sequence(_month_index("filed_date") - months,
+                                                           _month_index("filed_date") + months))))
+    published = docs.select("document_number", "regulatory_category", "publication_date",
+                            _month_index("publication_date").alias("_month"))
+    in_window = F.col("filed_date").between(F.add_months("publication_date", -months), F.add_months("publication_date", months))
+    return published.join(repeated, ["regulatory_category", "_month"]).where(in_window).select(
+        "document_number", "cik", "filed_date", "row_count")

@@ -89,18 +89,37 @@ def filing_metrics(filings: DataFrame, dims: Sequence[str] = ("form_type", "fisc
 APPROX_RSD = 0.01
 
 
-def approx_exposure_metrics(exposure: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def exposure_metrics_by_group(docs: DataFrame, member_rows: DataFrame) -> DataFrame:
+    """``exposure_metrics`` by category and industry group, without building exposure.
+
+    Every document of a category is exposed to all of the category's companies.
+    """
+    documents = docs.groupBy("regulatory_category").agg(F.count(F.lit(1)).alias("regulation_count"))
+    companies = member_rows.groupBy("regulatory_category", "sec_industry_group").agg(
+        F.count_distinct("company_id").alias("company_count"))
+    return companies.join(F.broadcast(documents), "regulatory_category").select(  # one row per category
+        "regulatory_category", "sec_industry_group", "company_count", "regulation_count")
+
+
+def filing_metrics_by_form(weighted: DataFrame) -> DataFrame:
+    """``filing_metrics`` by form type and fiscal year from filings weighted by their documents."""
+    return weighted.groupBy("form_type", "fiscal_year").agg(
+        F.sum("document_count").alias("filing_count"), F.count_distinct("cik").alias("company_count"))
+
+
+def approx_exposure_metrics(docs: DataFrame, member_rows: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Per category, estimated distinct companies and documents (mergeable HLL++ sketches)."""
-    return exposure.groupBy("regulatory_category").agg(
-        F.approx_count_distinct("company_id", rsd).alias("approx_company_count"),
-        F.approx_count_distinct("document_number", rsd).alias("approx_regulation_count"),
-    )
+    documents = docs.groupBy("regulatory_category").agg(
+        F.approx_count_distinct("document_number", rsd).alias("approx_regulation_count"))
+    companies = member_rows.groupBy("regulatory_category").agg(
+        F.approx_count_distinct("company_id", rsd).alias("approx_company_count"))
+    return companies.join(F.broadcast(documents), "regulatory_category")  # one row per category
 
 
-def approx_filing_metrics(filings: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per form type, exact filing rows and estimated distinct filers."""
-    return filings.groupBy("form_type").agg(
-        F.count(F.lit(1)).alias("filing_count"),
+def approx_filing_metrics(weighted: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Per form type, exact related filing rows and estimated distinct filers, from weighted filings."""
+    return weighted.groupBy("form_type").agg(
+        F.sum("document_count").alias("filing_count"),
         F.approx_count_distinct("cik", rsd).alias("approx_company_count"),
     )
 

@@ -7,9 +7,10 @@ remaining output columns, with NULLs last, so every listing has a total order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rulewatch.operators.companies import WINDOW_MONTHS
 from rulewatch.operators.ranking import asc, desc, number_rows, top_k, top_k_per_group
 
 LIST_COLUMNS = [
@@ -72,13 +73,23 @@ def facet_values(enriched: DataFrame, dims=("regulatory_category", "document_typ
     return out.orderBy("facet", "value")
 
 
-def company_kpis(exposure: DataFrame, filings: DataFrame) -> DataFrame:
-    """Per ticker: exposure rows and related filing rows (0 when none), no cap."""
-    e = exposure.groupBy("primary_ticker").agg(F.count(F.lit(1)).alias("exposure_rows"))
-    f = filings.where(F.col("primary_ticker").isNotNull()).groupBy("primary_ticker").agg(
-        F.count(F.lit(1)).alias("filing_rows"))
+def _documents_per_category(docs: DataFrame) -> DataFrame:
+    """Documents of each category, marked for broadcast: one row per category."""
+    return F.broadcast(docs.where(F.col("regulatory_category").isNotNull()).groupBy("regulatory_category").agg(
+        F.count(F.lit(1)).alias("_docs")))
+
+
+def company_kpis(docs: DataFrame, member_rows: DataFrame, weighted: DataFrame) -> DataFrame:
+    """Per ticker: exposure rows and related filing rows (0 when none), no cap.
+
+    Rows are counted from each category's companies and documents and from filings weighted
+    by their documents, so neither table is built.
+    """
+    e = member_rows.join(_documents_per_category(docs), "regulatory_category").groupBy("primary_ticker").agg(
+        F.sum("_docs").alias("exposure_rows"))
+    f = weighted.groupBy("primary_ticker").agg(F.sum("document_count").alias("filing_rows"))
     return e.join(f, "primary_ticker", "left").select(
-        "primary_ticker", "exposure_rows", F.coalesce("filing_rows", F.lit(0)).cast("bigint").alias("filing_rows"))
+        "primary_ticker", "exposure_rows", F.coalesce("filing_rows", F.lit(0)).alias("filing_rows"))
 
 
 def list_documents(enriched: DataFrame) -> DataFrame:
@@ -124,10 +135,11 @@ def document_filings_by_category_date(docs: DataFrame, pair_filings: DataFrame,
         "filing_company", "form_type", "filed_date", "primary_ticker")
 
 
-def company_list(exposure: DataFrame, k: int = 1000) -> DataFrame:
-    """The first ``k`` distinct (name, ticker) pairs with a ticker, by name then ticker."""
-    pairs = exposure.where(F.col("primary_ticker").isNotNull()).select("company_name", "primary_ticker").distinct()
-    head = top_k(pairs, [asc("company_name"), asc("primary_ticker")], k)
+def company_list(docs: DataFrame, member_rows: DataFrame, k: int = 1000) -> DataFrame:
+    """The first ``k`` distinct (name, ticker) pairs that any document affects, by name then ticker."""
+    affected = member_rows.join(_documents_per_category(docs), "regulatory_category", "left_semi")
+    head = top_k(affected.select("company_name", "primary_ticker").distinct(),
+                 [asc("company_name"), asc("primary_ticker")], k)
     return head.select(F.col("position").cast("int").alias("position"), "company_name", "primary_ticker")
 
 
@@ -150,6 +162,26 @@ def company_filings(filings: DataFrame, k: int = 50) -> DataFrame:
                          "regulation_title", "form_type", "filed_date", "filing_company")
 
 
+def company_filings_by_day(docs: DataFrame, weighted: DataFrame, k: int = 50, months: int = WINDOW_MONTHS) -> DataFrame:
+    """``company_filings`` without building related filings.
+
+    Each weighted filing stands for at least one row, so a ticker's ``k`` latest rows come from
+    its ``k`` latest filings and those of the same day as the last of them; and of the documents
+    that a day's filings relate to, only the first ``k`` by number can appear.
+    """
+    by_date = Window.partitionBy("primary_ticker").orderBy(F.desc("filed_date"))
+    latest = weighted.withColumn("_rank", F.rank().over(by_date)).where(F.col("_rank") <= k)
+    days = latest.select("regulatory_category", "filed_date").distinct().withColumn(
+        "publication_date", F.explode(F.sequence(F.add_months("filed_date", -months - 1), F.add_months("filed_date", months + 1))))
+    in_window = F.col("filed_date").between(F.add_months("publication_date", -months), F.add_months("publication_date", months))
+    first = top_k_per_group(docs.select("document_number", F.col("title").alias("regulation_title"), "regulatory_category",
+                                        "publication_date"),
+                            ["regulatory_category", "publication_date"], [asc("document_number")], k, "_nth").drop("_nth")
+    first = top_k_per_group(days.where(in_window).join(first, ["regulatory_category", "publication_date"]),
+                            ["regulatory_category", "filed_date"], [asc("document_number")], k, "_nth")
+    return company_filings(latest.join(first, ["regulatory_category", "filed_date"]), k)
+
+
 def high_impact_documents(enriched: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` documents affecting the most companies; ties to the newest, then number."""
     cols = ["document_number", "title", "regulatory_category", "document_type", "publication_date",
@@ -177,11 +209,9 @@ def top_companies_by_category(docs: DataFrame, member_rows: DataFrame, k: int =
     the documents of its distinct categories, and its categories are those holding at
     least one document.
     """
-    per_category = docs.where(F.col("regulatory_category").isNotNull()).groupBy("regulatory_category").agg(
-        F.count(F.lit(1)).alias("_docs"))
     groups = (
         member_rows.select("company_name", "primary_ticker", "regulatory_category").distinct()
-        .join(F.broadcast(per_category), "regulatory_category")  # one row per category
+        .join(_documents_per_category(docs), "regulatory_category")
         .groupBy("company_name", "primary_ticker")
         .agg(F.sum("_docs").cast("bigint").alias("regulation_count"),
              F.count(F.lit(1)).alias("category_count"))
@@ -191,13 +221,11 @@ def top_companies_by_category(docs: DataFrame, member_rows: DataFrame, k: int =
                        "regulation_count", "category_count")
 
 
-def ticker_exposure_by_category(exposure: DataFrame, filings: DataFrame) -> DataFrame:
+def ticker_exposure_by_category(docs: DataFrame, member_rows: DataFrame, weighted: DataFrame) -> DataFrame:
     """Per ticker and regulatory category: distinct documents exposing the ticker and its
     related filing rows (0 when none); the breakdown behind a company page."""
-    e = exposure.groupBy("primary_ticker", "regulatory_category").agg(
-        F.count_distinct("document_number").alias("documents"))
-    f = filings.where(F.col("primary_ticker").isNotNull()).groupBy("primary_ticker", "regulatory_category").agg(
-        F.count(F.lit(1)).alias("filing_rows"))
-    return e.join(f, ["primary_ticker", "regulatory_category"], "left").select(
-        "primary_ticker", "regulatory_category", "documents",
-        F.coalesce("filing_rows", F.lit(0)).cast("bigint").alias("filing_rows"))
+    keys = ["primary_ticker", "regulatory_category"]
+    e = member_rows.select(*keys).distinct().join(_documents_per_category(docs), "regulatory_category")
+    f = weighted.groupBy(*keys).agg(F.sum("document_count").alias("filing_rows"))
+    return e.join(f, keys, "left").select(*keys, F.col("_docs").alias("documents"),
+                                          F.coalesce("filing_rows", F.lit(0)).alias("filing_rows"))

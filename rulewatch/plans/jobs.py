@@ -155,32 +155,37 @@ def document_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def exposure_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """(document, company) keys held by more than one exposure row."""
-    return C.key_violations(L.CompanyInputs(spark, root).exposure(), ["document_number", "company_id"])
+    ci = L.CompanyInputs(spark, root)
+    return C.exposure_key_violations(ci.docs, ci.members)
 
 
 def filing_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """(document, filer, filing date) keys held by more than one related-filing row."""
-    return C.key_violations(L.CompanyInputs(spark, root).related_filings(), ["document_number", "cik", "filed_date"])
+    ci = L.CompanyInputs(spark, root)
+    return C.filing_key_violations(ci.docs, ci.members, ci.reports)
 
 
 def exposure_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Distinct companies and documents by category and industry group."""
-    return M.exposure_metrics(L.CompanyInputs(spark, root).exposure(), ["regulatory_category", "sec_industry_group"])
+    ci = L.CompanyInputs(spark, root)
+    return M.exposure_metrics_by_group(ci.docs, ci.members)
 
 
 def filing_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Filing rows and distinct filers by form type and fiscal year."""
-    return M.filing_metrics(L.CompanyInputs(spark, root).related_filings(), ["form_type", "fiscal_year"])
+    return M.filing_metrics_by_form(L.CompanyInputs(spark, root).weighted_filings())
 
 
 def approx_exposure_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct companies and documents per category (HyperLogLog++)."""
-    return M.approx_exposure_metrics(L.CompanyInputs(spark, root).exposure())
+    ci = L.CompanyInputs(spark, root)
+    return M.approx_exposure_metrics(ci.docs, ci.members).select(
+        "regulatory_category", "approx_company_count", "approx_regulation_count")
 
 
 def approx_filing_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Exact filing rows and estimated distinct filers per form type."""
-    return M.approx_filing_metrics(L.CompanyInputs(spark, root).related_filings())
+    return M.approx_filing_metrics(L.CompanyInputs(spark, root).weighted_filings())
 
 
 # ---------------------------------------------------------------- reports
@@ -203,23 +208,23 @@ def overview_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def documents_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Documents per regulatory category."""
-    return R.counts_by(_impact(spark, root), "regulatory_category")
+    return R.counts_by(L.document_view(spark, root), "regulatory_category")
 
 
 def documents_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Documents per document type."""
-    return R.counts_by(_impact(spark, root), "document_type")
+    return R.counts_by(L.document_view(spark, root), "document_type")
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
     """Choices for the category and type filters."""
-    return R.facet_values(_impact(spark, root))
+    return R.facet_values(L.document_view(spark, root))
 
 
 def company_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Exposure rows and related filing rows per ticker, uncapped."""
     ci = L.CompanyInputs(spark, root)
-    return R.company_kpis(ci.exposure(), ci.related_filings())
+    return R.company_kpis(ci.docs, ci.members, ci.weighted_filings())
 
 
 def filter_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +257,8 @@ def document_filings(spark: SparkSession, root: str) -> DataFrame:
 
 def company_list(spark: SparkSession, root: str) -> DataFrame:
     """First 1,000 distinct affected (name, ticker) pairs."""
-    return R.company_list(L.CompanyInputs(spark, root).exposure())
+    ci = L.CompanyInputs(spark, root)
+    return R.company_list(ci.docs, ci.members)
 
 
 def company_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -262,7 +268,8 @@ def company_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def company_filings(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker, its 50 latest related filings."""
-    return R.company_filings(L.CompanyInputs(spark, root).related_filings())
+    ci = L.CompanyInputs(spark, root)
+    return R.company_filings_by_day(ci.docs, ci.weighted_filings())
 
 
 def high_impact_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -459,7 +466,7 @@ def invalid_publication_dates(spark: SparkSession, root: str) -> DataFrame:
 def filing_activity_around_publication(spark: SparkSession, root: str) -> DataFrame:
     """Related filings per form type and month offset from publication: do companies file before or after a rule?"""
     ci = L.CompanyInputs(spark, root)
-    return C.filing_activity(ci.docs, ci.pair_filings())
+    return C.filing_activity(ci.docs, C.daily_filings(ci.members, ci.reports, ["form_type"]))
 
 
 def agency_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -470,4 +477,4 @@ def agency_activity(spark: SparkSession, root: str) -> DataFrame:
 def ticker_exposure_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker and category: documents exposing it and its related filing rows."""
     ci = L.CompanyInputs(spark, root)
-    return R.ticker_exposure_by_category(ci.exposure(), ci.related_filings())
+    return R.ticker_exposure_by_category(ci.docs, ci.members, ci.weighted_filings())

@@ -94,10 +94,18 @@ class CompanyInputs:
         from rulewatch.operators import companies as C
         return C.company_stats_by_category(self.docs, self.members)
 
+    def weighted_filings(self) -> DataFrame:
+        from rulewatch.operators import companies as C
+        return C.weighted_filings(self.docs, self.members, self.reports)
+
+    def filing_counts(self) -> DataFrame:
+        from rulewatch.operators import companies as C
+        return C.filing_counts_by_category_date(self.docs, C.daily_filings(self.members, self.reports))
+
     def filing_stats(self) -> DataFrame:
         from rulewatch.operators import companies as C
-        return C.filing_stats_by_category_date(self.docs, self.pair_filings())
+        return C.filing_stats_by_category_date(self.docs, self.filing_counts())
 
     def document_impact(self) -> DataFrame:
         from rulewatch.operators import companies as C
-        return C.document_impact_by_category(self.docs, self.members, self.pair_filings())
+        return C.document_impact_by_category(self.docs, self.members, self.filing_counts())

@@ -126,7 +126,7 @@ def test_metrics_distinct_at_grain_and_approx_bounds(spark, sf01):
     ci = L.CompanyInputs(spark, sf01)
     exposure = ci.exposure()
     exact = {r.regulatory_category: r for r in M.exposure_metrics(exposure, ["regulatory_category"]).collect()}
-    approx = {r.regulatory_category: r for r in M.approx_exposure_metrics(exposure).collect()}
+    approx = {r.regulatory_category: r for r in M.approx_exposure_metrics(ci.docs, ci.members).collect()}
     assert set(exact) == set(approx)
     for cat, r in exact.items():
         assert abs(approx[cat].approx_company_count - r.company_count) <= 0.05 * r.company_count
@@ -170,9 +170,32 @@ def test_filing_activity_counts_related_filings(spark, sf001):
         want[r.form_type, offset, "all"] += 1
         want[r.form_type, offset, "before"] += r.filed_date < r.regulation_date
         want[r.form_type, offset, "after"] += r.filed_date > r.regulation_date
-    got = C.filing_activity(ci.docs, ci.pair_filings()).collect()
+    got = C.filing_activity(ci.docs, C.daily_filings(ci.members, ci.reports, ["form_type"])).collect()
     assert got and len(got) == len({k[:2] for k in want})
     for r in got:
         assert -3 <= r.month_offset <= 3
         assert (r.filing_count, r.before_count, r.after_count) == tuple(
             want[r.form_type, r.month_offset, which] for which in ("all", "before", "after"))
+
+
+def test_approx_filing_metrics_against_related_filings(spark, sf001):
+    ci = L.CompanyInputs(spark, sf001)
+    want = {}
+    for r in ci.related_filings().select("form_type", "cik").collect():
+        rows, filers = want.setdefault(r.form_type, [0, set()])
+        want[r.form_type][0] = rows + 1
+        filers.add(r.cik)
+    got = {r.form_type: r for r in M.approx_filing_metrics(ci.weighted_filings()).collect()}
+    assert got and set(got) == set(want)
+    for form, (rows, filers) in want.items():
+        assert got[form].filing_count == rows
+        assert abs(got[form].approx_company_count - len(filers)) <= 0.05 * len(filers)
+
+
+def test_aggregates_do_not_build_document_company_rows(spark, sf001):
+    """Counting jobs join documents only after they are grouped by category."""
+    ci = L.CompanyInputs(spark, sf001)
+    for df in (M.exposure_metrics_by_group(ci.docs, ci.members), M.filing_metrics_by_form(ci.weighted_filings())):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        joined_above = [line for line in plan.splitlines() if "Join" in line and "document_number" in line]
+        assert not joined_above, plan

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import datetime as dt
 
 from pyspark.sql import Window
@@ -88,12 +90,15 @@ def test_category_short_cuts_equal_exposure_forms(spark, sf01):
 def test_company_reports_counts(spark, sf01):
     ci = L.CompanyInputs(spark, sf01)
     exposure, filings = ci.exposure(), ci.related_filings()
-    kpis = {r.primary_ticker: (r.exposure_rows, r.filing_rows) for r in R.company_kpis(exposure, filings).collect()}
+    kpis = {r.primary_ticker: (r.exposure_rows, r.filing_rows) for r in R.company_kpis(ci.docs, ci.members, ci.weighted_filings()).collect()}
     exp_counts = {r.primary_ticker: r["count"] for r in exposure.groupBy("primary_ticker").count().collect()}
     fil_counts = {r.primary_ticker: r["count"] for r in filings.groupBy("primary_ticker").count().collect()}
     assert kpis == {t: (n, fil_counts.get(t, 0)) for t, n in exp_counts.items()}
     docs = R.company_documents(exposure)
     per = {r.primary_ticker: r["m"] for r in docs.groupBy("primary_ticker").agg(F.max("position").alias("m")).collect()}
     assert per == exp_counts
+    ordered = ["primary_ticker", "position", "document_number", "regulation_title", "form_type", "filed_date", "filing_company"]
+    short = R.company_filings_by_day(ci.docs, ci.weighted_filings()).select(*ordered)
+    assert Counter(short.collect()) == Counter(R.company_filings(filings).select(*ordered).collect())
     capped = R.company_filings(filings).groupBy("primary_ticker").agg(F.max("position").alias("m")).collect()
     assert all(r.m == min(50, fil_counts[r.primary_ticker]) for r in capped)
