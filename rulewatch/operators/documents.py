@@ -46,11 +46,19 @@ def _element_fields(e: Column) -> list[Column]:
     ]
 
 
-def bronze_with_lineage(raw: DataFrame, wrap_bare: bool = False, with_date_flag: bool = False) -> DataFrame:
+def _docket_ids(e: Column) -> Column:
+    """The distinct text elements of a document's ``docket_ids`` array; NULL when it is not an array."""
+    texts = F.filter(J.array_field(e, "docket_ids"), lambda d: F.schema_of_variant(d) == "STRING")
+    return F.array_distinct(F.transform(texts, lambda d: F.try_variant_get(d, "$", "string")))
+
+
+def bronze_with_lineage(raw: DataFrame, wrap_bare: bool = False, with_date_flag: bool = False,
+                        with_dockets: bool = False) -> DataFrame:
     """Bronze rows plus ``_source_file`` and ``_result_pos`` (position in the page).
 
     ``wrap_bare`` also reads a bare document object as a one-element page.
-    ``with_date_flag`` adds ``_bad_date`` for rows whose date text was set aside.
+    ``with_date_flag`` adds ``_bad_date`` for rows whose date text was set aside;
+    ``with_dockets`` adds ``_docket_ids``.
     """
     v = raw.withColumn("_v", F.try_parse_json("raw_json"))
     elements = J.array_field("_v", "results")
@@ -65,6 +73,8 @@ def bronze_with_lineage(raw: DataFrame, wrap_bare: bool = False, with_date_flag:
     if with_date_flag:
         date_text = J.field(F.col("_e"), "publication_date")
         cols += [J.is_bad_date(date_text).alias("_bad_date"), date_text.alias("_date_text")]
+    if with_dockets:
+        cols.append(_docket_ids(F.col("_e")).alias("_docket_ids"))
     return exploded.select(*cols)
 
 

@@ -22,6 +22,8 @@ from rulewatch.operators import models as MD
 from rulewatch.operators import questions as Q
 from rulewatch.operators import reports as R
 from rulewatch.operators import search as S
+from rulewatch.operators import statistics as SA
+from rulewatch.operators import tracking as TR
 from rulewatch.plans import layers as L
 from rulewatch.plans import refresh as RF
 from rulewatch.session import job_dir
@@ -478,3 +480,33 @@ def ticker_exposure_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker and category: documents exposing it and its related filing rows."""
     ci = L.CompanyInputs(spark, root)
     return R.ticker_exposure_by_category(ci.docs, ci.members, ci.weighted_filings())
+
+
+# ---------------------------------------------------------------- following documents over time
+
+def document_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each document, how long it was valid and what changed: traces corrections."""
+    return TR.document_history(L.bronze(spark, root))
+
+
+def rulemaking_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per docket, when a rule was proposed and when it became final; open proposals have no final date."""
+    return TR.rulemaking_progress(D.bronze_with_lineage(read_feed_pages(spark, root), with_dockets=True))
+
+
+def compliance_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Compliance and comment deadlines that current documents state in their abstract or stored PDF."""
+    return TR.compliance_calendar(L.document_view(spark, root), _pdf_files(spark, root))
+
+
+def answer_statistics_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Logged statistics questions answered from the rollup, under the conditions they name."""
+    questions = read_table(spark, root, QUESTIONS, ["question_id", "question", "asked_at"])
+    return SA.answer_statistics_questions(questions, L.gold(spark, root))
+
+
+def alert_saved_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Watch the page stream for saved searches; one alert per search and new matching document."""
+    paths = ST.StreamPaths(job_dir(spark, "search-alerts", root))
+    ST.alert_stream(_pages_source(spark, root), read_table(spark, root, SEARCH_REQUESTS), paths).awaitTermination()
+    return ST.read_alerts(spark, paths)
