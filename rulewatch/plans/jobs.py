@@ -361,6 +361,12 @@ def answer_pdf_questions(spark: SparkSession, root: str) -> DataFrame:
     return Q.answer_questions(Q.attach_files(_questions(spark, root), files), files)
 
 
+def answer_pdf_questions_with_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each question answered by a supplied model from its document's whole stored PDF (here a local stand-in)."""
+    files = _pdf_files(spark, root)
+    return Q.answer_questions(Q.attach_files(_questions(spark, root), files), files, backend=MD.first_text_model)
+
+
 def fetch_missing_pdfs(spark: SparkSession, root: str) -> DataFrame:
     """Current documents with a PDF link but no non-empty stored file."""
     return FS.missing_files(L.document_view(spark, root), _pdf_files(spark, root))
