@@ -104,7 +104,9 @@ def test_alerts_against_every_pair_and_across_batches(spark, sf01, scratch_dir):
 
 def test_statistics_answers_count_what_was_asked(spark):
     # Made-up documents and questions.
-    agency = lambda name: [{"name": name}]
+    def agency(name):
+        return [{"name": name}]
+
     docs = [
         _doc("1", abstract="health", agencies=agency("Office of Tests"), publication_date="2023-05-02"),
         _doc("2", abstract="health", agencies=agency("Office of Tests"), publication_date="2023-05-09", type="Proposed Rule"),
