@@ -44,8 +44,8 @@ def _targets(sources: DataFrame, weights: Sequence[float], max_repeats: int) ->
     everything = Window.partitionBy()
     level = limits.withColumn("level", (F.sum("source_size").over(everything) - F.coalesce(
         F.sum("limit").over(before), F.lit(0.0))) / F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing)))
-    free = F.when(F.col("limit") > F.col("level") * F.col("weight"), F.col("limit") / F.col("weight"))
-    share = F.min_by("level", free).over(everything)
+    # The first source below its limit has the highest level of those below theirs, also among ties.
+    share = F.max(F.when(F.col("limit") > F.col("level") * F.col("weight"), F.col("level"))).over(everything)
     return level.select("source", "source_size", F.least(
         "limit", F.coalesce(share * F.col("weight"), F.col("limit"))).alias("target"))
 
