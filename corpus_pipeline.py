@@ -26,10 +26,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group linked by a similarity of 0.8 of their 5-word shingles."""
-    groups = ngram_join.group_similar(docs)
-    copies = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group linked by a similarity of 0.8 of their 5-word shingles.
+
+    The one with the smallest id stays. A row is known by a 64-bit hash of its id and text, so ids
+    may be missing or shared by different texts; rows that agree in both stay once.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    linked = ngram_join.group_similar(rows, id_col="_row").where("n_shingles > 0").groupBy("_row").agg(
+        F.min("component_id").alias("component_id"), F.count("*").alias("times"))
+    stored = run_dir(spark, "near-copies")
+    linked.join(rows.groupBy("_row").agg(F.min("doc_id").alias("doc_id")), "_row").write.parquet(f"{stored}/groups")
+    groups = spark.read.parquet(f"{stored}/groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row", F.lit(True).alias("kept"))
+    # Stored, so that its size is known and a small table is sent to the texts, not the texts to it.
+    groups.join(kept, "_row", "left").where("kept is null or times > 1").select(
+        "_row", F.col("kept").isNotNull().alias("repeated")).write.parquet(f"{stored}/marked")
+    marked = spark.read.parquet(f"{stored}/marked")
+    repeated = rows.join(marked.where("repeated"), "_row", "left_semi").dropDuplicates(["_row"])
+    return rows.join(marked, "_row", "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

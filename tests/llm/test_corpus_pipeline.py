@@ -35,5 +35,13 @@ def test_odd_rows(spark, sf001, scratch_dir, empty):
             (5, "one two three four five six", "en", "b", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     *_, single, clean, mixed, tokens = staged(spark, docs.where("false") if empty else docs, sf001, scratch_dir)
-    assert sorted({r.doc_id or 0 for r in single.collect()}) == ([] if empty else [0, 1, 2, 3, 4])
+    assert sorted(r.doc_id or 0 for r in single.collect()) == ([] if empty else [0, 1, 2, 3, 4])
     assert tokens.count() == mixed.count()
+
+
+def test_near_copies_with_missing_and_repeated_ids(spark, sf001):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    rows = [(None, first), (None, first), (2, second), (2, second), (3, second), (3, third), (None, third), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.drop_near_copies(spark, docs, sf001).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(None, first), (2, second), (3, third), (None, None)], key=str)
