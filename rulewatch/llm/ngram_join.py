@@ -209,7 +209,7 @@ def _search_tasks(members: DataFrame, percent: int) -> DataFrame:
     document goes to one task for each block it has to be compared with.
     """
     total = members.agg(F.sum("bytes")).first()[0] or 0
-    whole = members.groupBy("component").agg((F.sum("bytes") > BLOCK_TEXT).alias("large"))
+    whole = members.groupBy("component").agg((F.sum("bytes") >= BLOCK_TEXT).alias("large"))
     banded = members.join(whole, "component").select("node", "component", "large", "bytes", F.explode(
         F.when(F.col("large"), _size_bands(percent)).otherwise(F.array(F.lit(-1)))).alias("band"))
     blocks = banded.groupBy("component", "band").agg(

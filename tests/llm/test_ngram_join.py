@@ -56,6 +56,16 @@ def test_equals_all_pairs(spark, width, percent):
     assert sorted(tuple(r) for r in got) == all_pairs(rows, width, percent)
 
 
+def test_neighbourhood_of_one_block_does_not_split_shared_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXT", 3000)
+    members = [(i, 0, 50, 300) for i in range(10)] + [(i, i // 2, 50, 10) for i in range(10, 50)]
+    tasks = ngram_join._search_tasks(spark.createDataFrame(members, "node long, component long, size long, bytes long"), 80)
+    component, found = {m[0]: m[1] for m in members}, {}
+    for r in tasks.collect():
+        found.setdefault(r.task, []).append((component[r.node], r.side))
+    assert all(len({c for c, _ in rows}) == 1 or {side for _, side in rows} == {0} for rows in found.values())
+
+
 def test_large_neighbourhoods_are_searched_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_TEXT", 3000)
     rows = made_rows(8)
