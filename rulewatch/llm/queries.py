@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulewatch.llm import (decontamination, language_id, ngram_join, quality_model, quality_rules, source_mix,
-                           substring_dedup, token_files, toxicity, url_filters)
+                           substring_dedup, token_counts, token_files, toxicity, url_filters)
 from rulewatch.llm.labelled_sample import labelled_texts
 from rulewatch.session import run_dir
 from rulewatch.sources.tables import read_table
@@ -99,6 +99,14 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("size") * F.col("mix.copies")).alias("taken"))
 
 
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of each document in bytes and tokens, and whether it exceeds a context of 512 tokens."""
+    rules = token_counts.prove(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    counted = token_counts.with_token_counts(read_table(spark, folder, "documents", ["doc_id", "text"]), rules)
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each crawled page's URL is allowed."""
     return url_filters.judge_pages(read_table(spark, folder, "pages"), URL_RULES)
