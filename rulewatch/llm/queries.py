@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulewatch.llm import (decontamination, language_id, ngram_join, quality_model, quality_rules, source_mix,
-                           substring_dedup, token_counts, token_files, toxicity, url_filters)
+from rulewatch.llm import (decontamination, language_id, ngram_join, phrases, quality_model, quality_rules,
+                           source_mix, substring_dedup, token_counts, token_files, toxicity, url_filters)
 from rulewatch.llm.labelled_sample import labelled_texts
 from rulewatch.session import run_dir
 from rulewatch.sources.tables import read_table
@@ -107,6 +107,12 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
                           "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
 
 
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    found = phrases.collocations(read_table(spark, folder, "documents", ["lang", "text"]))
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each crawled page's URL is allowed."""
     return url_filters.judge_pages(read_table(spark, folder, "pages"), URL_RULES)
