@@ -6,9 +6,9 @@ becomes active as soon as both phrases without its last and without its first wo
 reached the threshold, and is then counted until it has seen every shard once. Different
 lengths are thus counted in the same scan, and phrases that cannot be frequent not at all.
 
-What has reached the threshold is told to the scanning tasks as bitmaps of fixed size. A phrase
-that slips through because of a shared bit only has some of its shards counted early: counts
-are kept by shard, so none is added twice, and the results stay exact.
+What has reached the threshold is told to the scanning tasks in a map of fixed size. A phrase
+that slips through because of a shared place is only counted in more scans than it needs to be.
+Totals are taken over one cycle of scans, in which each shard occurs once, so they stay exact.
 """
 
 from __future__ import annotations
@@ -21,19 +21,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulewatch.llm.word_arrays import _byte_set, mix, span_hashes, split_words, text_buffers, text_slices, window_hashes, word_hashes
+from rulewatch.llm.word_arrays import (mix, span_hashes, split_words, text_buffers, text_slices, window_hashes,
+                                       word_hashes)
 from rulewatch.session import run_dir, ship_package
 
 # Bytes that end a piece of text; no phrase goes beyond one.
-BREAKS = _byte_set((0x0A, 0x0D)) | np.isin(np.arange(256), list(b".,;:!?"))
+BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\f\r"))
 SEPARATORS = BREAKS | np.isin(np.arange(256), list(b" \t"))
 # Parts of the texts that are scanned in turn.
-SHARDS = 4
-# Bits of the maps that tell which phrases have reached the threshold; a power of two.
-MAP_BITS = 1 << 25
+SHARDS = 2
+# Places in the map that tells which phrases have reached the threshold, a byte each; a power of two.
+MAP_SIZE = 1 << 23
 NO_LANGUAGE = "und"
 
-_COUNTED = "lang string, phrase string, length int, key long, n long"
+_COUNTS = "key long, n long"
 
 
 def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -44,59 +45,98 @@ def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(chosen))
 
 
-def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys & np.uint64(len(bitmap) * 8 - 1)
-    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 != 0
-
-
-def _count_slice(part: pa.RecordBatch, longest: int, with_words: bool, reached: np.ndarray,
-                 recent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Occurrences of the active phrases in some texts, one batch for each length."""
-    words = split_words(part.column("text"), SEPARATORS)
-    if not len(words.starts):
-        return
-    lower = words.data + ((words.data >= 65) & (words.data <= 90)) * np.uint8(32)
-    hashes, text = word_hashes(words, fold_case=True), words.text_of_word()
-    langs = pc.fill_null(part.column("lang"), NO_LANGUAGE).dictionary_encode()
-    names, offsets = text_buffers(langs.dictionary)
-    seeds = span_hashes(np.append(names, np.uint8(0)), offsets[:-1], offsets[1:])[langs.indices.to_numpy()][text]
-    breaks = BREAKS[words.data].cumsum()[words.starts]
-    first = np.flatnonzero(np.append(True, (breaks[1:] != breaks[:-1]) | (text[1:] != text[:-1])))
-    room = np.repeat(np.append(first[1:], len(text)), np.diff(np.append(first, len(text)))) - np.arange(len(text))
-    active = np.full(len(text), with_words)
+def _marks(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each key: 0 if it has not reached the threshold, 2 if it did in the last scans, otherwise 1."""
+    return marks[(keys >> np.uint64(3)) & np.uint64(len(marks) - 1)]
+
+
+class Sequences:
+    """The word sequences of some texts: a key for each, and how many words follow in the same piece."""
+
+    def __init__(self, part: pa.RecordBatch) -> None:
+        self.words = split_words(part.column("text"), SEPARATORS)
+        self.text = self.words.text_of_word()
+        self.langs = pc.fill_null(part.column("lang"), NO_LANGUAGE).dictionary_encode()
+        self.lang = self.langs.indices.to_numpy()[self.text]
+        names, offsets = text_buffers(self.langs.dictionary)
+        self.seeds = span_hashes(np.append(names, np.uint8(0)), offsets[:-1], offsets[1:])[self.lang]
+        self.hashes = word_hashes(self.words, fold_case=True)
+        n = len(self.text)
+        breaks = BREAKS[self.words.data].cumsum()[self.words.starts]
+        first = np.flatnonzero(np.append(True, (breaks[1:] != breaks[:-1]) | (self.text[1:] != self.text[:-1]))[:n])
+        ends = np.append(first, n)[1:]
+        self.room = np.repeat(ends, ends - first) - np.arange(n)  # words from this one to the end of its piece
+
+    def keys(self, length: int) -> np.ndarray:
+        """A key for the sequence from each word on; its last three bits are the length."""
+        return mix(window_hashes(self.hashes, length) ^ self.seeds) & ~np.uint64(7) | np.uint64(length)
+
+    def strings(self, at: np.ndarray, length: int) -> pa.Array:
+        """The sequences from the given words on, in lower case and joined by single spaces."""
+        data = self.words.data
+        data = data + ((data >= 65) & (data <= 90)) * np.uint8(32)
+        parts = [_spans(data, self.words.starts[at + k], self.words.ends[at + k]) for k in range(length)]
+        return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string())
+
+
+def _count(part: pa.RecordBatch, with_words: bool, marks: np.ndarray, recent: list[int]) -> Iterator[pa.RecordBatch]:
+    """How often each active sequence occurs; ``recent`` has the lengths that reached the threshold of late."""
+    found = Sequences(part)
+
+    def counts(keys: np.ndarray) -> pa.RecordBatch:
+        keys, n = np.unique(keys, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n, pa.int64())], ["key", "n"])
+
+    if with_words:
+        yield counts(found.keys(1))
+    for length in recent:
+        mark = _marks(marks, found.keys(length))
+        first, second = mark[:-1], mark[1:]
+        active = np.flatnonzero((found.room[:-1] > length) & (first > 0) & (second > 0) & (first + second > 2))
+        if len(active):
+            yield counts(found.keys(length + 1)[active])
+
+
+def _label(part: pa.RecordBatch, longest: int, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The strings of sequences that may have reached the threshold, and the words of each language."""
+    found = Sequences(part)
+    names = found.langs.dictionary.cast(pa.string())
+    total = np.bincount(found.lang, minlength=len(names))
+    yield pa.RecordBatch.from_arrays([names, pa.nulls(len(names), pa.string()), pa.nulls(len(names), pa.int64()),
+                                      pa.array(total, pa.int64())], ["lang", "phrase", "key", "words"])
     for length in range(1, longest + 1):
-        keys = mix(window_hashes(hashes, length) ^ seeds)
-        at = np.flatnonzero(active)
-        found, index, n = np.unique(keys[at], return_index=True, return_counts=True)
-        if len(found):
-            at = at[index]
-            parts = [_spans(lower, words.starts[at + k], words.ends[at + k]) for k in range(length)]
-            yield pa.RecordBatch.from_arrays([
-                langs.dictionary.take(langs.indices.take(pa.array(text[at]))).cast(pa.string()),
-                pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string()),
-                pa.array(np.full(len(at), length, np.int32)), pa.array(found.view(np.int64)), pa.array(n, pa.int64()),
-            ], ["lang", "phrase", "length", "key", "n"])
-        if length < longest:
-            here = _marked(reached, keys) & (room >= length)
-            new = here & _marked(recent, keys)
-            active = room > length
-            active[:-1] &= here[:-1] & here[1:] & (new[:-1] | new[1:])
-
-
-def _bitmap(phrases: DataFrame, bits: int) -> np.ndarray:
+        keys = found.keys(length)
+        at = np.flatnonzero((_marks(marks, keys) > 0) & (found.room >= length))
+        keys, index = np.unique(keys[at], return_index=True)
+        at = at[index]
+        yield pa.RecordBatch.from_arrays([
+            names.take(pa.array(found.lang[at])), found.strings(at, length), pa.array(keys.view(np.int64)),
+            pa.nulls(len(at), pa.int64())], ["lang", "phrase", "key", "words"])
+
+
+def _bits(phrases: DataFrame, bits: int) -> np.ndarray:
     """A bit for the key of each phrase; ``bits`` bounds what reaches the driver."""
-    place = F.col("key").bitwiseAND(F.lit(bits - 1).cast("long")) + 1
+    place = F.shiftright("key", 3).bitwiseAND(F.lit(bits - 1).cast("long")) + 1
     rows = phrases.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
     out = np.zeros(max(bits, 1 << 15) // 8, np.uint8)
     for row in rows:
         out[(row.bucket - 1) << 12:row.bucket << 12] = np.frombuffer(row.bits, np.uint8)
-    return out[:bits // 8]
+    return np.unpackbits(out, count=bits, bitorder="little")
+
+
+def _by_slice(work, *options):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                yield from work(part, *options)
+
+    return run
 
 
 def count_phrases(docs: DataFrame, longest: int = 5, threshold: int = 100, shards: int = SHARDS,
-                  map_bits: int = MAP_BITS, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
-    """Count the phrases of up to ``longest`` words that occur ``threshold`` times in their language.
+                  map_size: int = MAP_SIZE, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
+    """Count the phrases of up to ``longest`` (at most 7) words that occur ``threshold`` times in their language.
 
     Returns the phrases (``lang``, ``phrase``, ``length``, ``n``), single words included, and the
     number of all words by ``lang``. Words are separated by spaces and tabs, phrases do not
@@ -110,40 +150,33 @@ def count_phrases(docs: DataFrame, longest: int = 5, threshold: int = 100, shard
                 (F.monotonically_increasing_id() % shards).alias("shard")).where("text is not null").write.partitionBy(
         "shard").option("compression", "zstd").parquet(f"{path}/texts")
     texts = spark.read.schema("lang string, text string, shard int").parquet(f"{path}/texts")
-    names = [f"n{shard}" for shard in range(shards)]
-    total = sum((F.coalesce(F.col(name), F.lit(0)) for name in names), F.lit(0))
-    state_schema = f"lang string, phrase string, length int, key long, {', '.join(f'{n} long' for n in names)}, reached int"
-    state = spark.createDataFrame([], state_schema)
+    known = spark.createDataFrame([], "key long, reached int, n long")
     step, latest = 0, 0
     while step < shards or step <= latest + shards:
-        shard = names[step % shards]
-        known = state.where((F.col("reached") >= 0) & (F.col("length") < longest))
         # A longer phrase is active while it has not seen all shards since the later of its parts got there.
-        maps = spark.sparkContext.broadcast([_bitmap(known, map_bits), _bitmap(
-            known.where(F.col("reached") >= step - shards), map_bits)] if step else [np.zeros(1, np.uint8)] * 2)
-        with_words = step < shards
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in text_slices(batch, "text"):
-                    yield from _count_slice(part, longest, with_words, *maps.value)
-
-        counted = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(scan, _COUNTED)
-        merged = state.withColumn("n", F.lit(None).cast("long")).unionByName(counted, allowMissingColumns=True).groupBy(
-            "lang", "phrase", "length", "key").agg(*[F.max(n).alias(n) for n in names], F.min("reached").alias("reached"),
-                                                   F.sum("n").alias("n"))
-        merged.withColumn(shard, F.coalesce(shard, "n")).withColumn(
-            "reached", F.coalesce("reached", F.when(total >= threshold, step))).drop("n").write.parquet(f"{path}/{step}")
-        maps.unpersist()
-        state = spark.read.schema(state_schema).parquet(f"{path}/{step}")
-        if step == shards - 1:
-            words = state.where("length = 1").groupBy("lang").agg(F.sum(total).alias("n"))
-        if step >= shards - 1:  # rare words are complete and no longer needed
-            state = state.where((F.col("length") > 1) | (F.col("reached") >= 0))
-        if not state.where((F.col("reached") == step) & (F.col("length") < longest)).isEmpty():
+        news = known.where((F.col("reached") >= step - shards) & (F.col("key").bitwiseAND(7) < longest))
+        recent = sorted(r.length for r in news.select(F.col("key").bitwiseAND(7).alias("length")).distinct().collect())
+        marks = _bits(known, map_size) + _bits(news, map_size)
+        scan = _by_slice(_count, step < shards, marks, recent)
+        texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(scan, _COUNTS).groupBy("key").agg(
+            F.sum("n").alias("n")).write.parquet(f"{path}/counts/{step}")
+        # The last scans cover every shard once, so their sum is never too high, and right after a full cycle.
+        cycle = [f"{path}/counts/{s}" for s in range(max(0, step - shards + 1), step + 1)]
+        spark.read.schema(_COUNTS).parquet(*cycle).groupBy("key").agg(F.sum("n").alias("n")).where(
+            F.col("n") >= threshold).write.parquet(f"{path}/frequent/step={step}")
+        known = spark.read.schema(f"{_COUNTS}, step int").parquet(f"{path}/frequent").groupBy("key").agg(
+            F.min("step").alias("reached"), F.max("n").alias("n"))
+        if not known.where((F.col("reached") == step) & (F.col("key").bitwiseAND(7) < longest)).isEmpty():
             latest = step
         step += 1
-    return state.where("reached >= 0").select("lang", "phrase", "length", total.alias("n")), words
+    frequent = known.select("key", "n")
+    labels = texts.select("lang", "text").mapInArrow(_by_slice(_label, longest, _bits(frequent, map_size)),
+                                                     "lang string, phrase string, key long, words long")
+    labels.groupBy("lang", "phrase", "key").agg(F.sum("words").alias("words")).join(frequent, "key", "left").where(
+        "key is null or n is not null").write.parquet(f"{path}/named")
+    named = spark.read.schema("key long, lang string, phrase string, words long, n long").parquet(f"{path}/named")
+    return named.where("key is not null").select("lang", "phrase", F.col("key").bitwiseAND(7).cast("int").alias("length"), "n"), \
+        named.where("key is null and words > 0").select("lang", F.col("words").alias("n"))
 
 
 def _part(first: Column | int, length: Column) -> Column:
