@@ -6,8 +6,8 @@ becomes active as soon as both phrases without its last and without its first wo
 reached the threshold, and is then counted until it has seen every shard once. Different
 lengths are thus counted in the same scan, and phrases that cannot be frequent not at all.
 
-What has reached the threshold is told to the scanning tasks in a map of fixed size. A phrase
-that slips through because of a shared place is only counted in more scans than it needs to be.
+What has reached the threshold is told to the scanning tasks in bitmaps of bounded size. A phrase
+that slips through because of a shared bit is only counted in more scans than it needs to be.
 Totals are taken over one cycle of scans, in which each shard occurs once, so they stay exact.
 """
 
@@ -30,11 +30,17 @@ BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\f\r"))
 SEPARATORS = BREAKS | np.isin(np.arange(256), list(b" \t"))
 # Parts of the texts that are scanned in turn.
 SHARDS = 2
-# Places in the map that tells which phrases have reached the threshold, a byte each; a power of two.
-MAP_SIZE = 1 << 23
+# Bits of the maps that tell which phrases have reached the threshold: so many for each phrase, up to a limit.
+MAP_SHARE = 64
+LARGEST_MAP = 1 << 27
+# Text bytes whose sequences are counted together in a task.
+COUNTED_BYTES = 16 << 20
+# One in so many texts is searched first for the strings of frequent phrases.
+FIRST_NAMED = 16
 NO_LANGUAGE = "und"
 
 _COUNTS = "key long, n long"
+_NAMES = "lang string, phrase string, key long, words long"
 
 
 def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -45,9 +51,10 @@ def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(chosen))
 
 
-def _marks(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """For each key: 0 if it has not reached the threshold, 2 if it did in the last scans, otherwise 1."""
-    return marks[(keys >> np.uint64(3)) & np.uint64(len(marks) - 1)]
+def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key has its bit set."""
+    at = (keys >> np.uint64(3)) & np.uint64(len(bits) * 8 - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 != 0
 
 
 class Sequences:
@@ -58,8 +65,9 @@ class Sequences:
         self.text = self.words.text_of_word()
         self.langs = pc.fill_null(part.column("lang"), NO_LANGUAGE).dictionary_encode()
         self.lang = self.langs.indices.to_numpy()[self.text]
-        names, offsets = text_buffers(self.langs.dictionary)
-        self.seeds = span_hashes(np.append(names, np.uint8(0)), offsets[:-1], offsets[1:])[self.lang]
+        # With a letter before the name, since an empty name has no bytes to hash.
+        names, offsets = text_buffers(pc.binary_join_element_wise("l", self.langs.dictionary, ""))
+        self.seeds = span_hashes(names, offsets[:-1], offsets[1:])[self.lang]
         self.hashes = word_hashes(self.words, fold_case=True)
         n = len(self.text)
         breaks = BREAKS[self.words.data].cumsum()[self.words.starts]
@@ -79,8 +87,9 @@ class Sequences:
         return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
-def _count(part: pa.RecordBatch, with_words: bool, marks: np.ndarray, recent: list[int]) -> Iterator[pa.RecordBatch]:
-    """How often each active sequence occurs; ``recent`` has the lengths that reached the threshold of late."""
+def _count(part: pa.RecordBatch, with_words: bool, reached: np.ndarray, recent: np.ndarray,
+           lengths: list[int]) -> Iterator[pa.RecordBatch]:
+    """How often each active sequence occurs; ``lengths`` are those of sequences in ``recent``."""
     found = Sequences(part)
 
     def counts(keys: np.ndarray) -> pa.RecordBatch:
@@ -89,15 +98,16 @@ def _count(part: pa.RecordBatch, with_words: bool, marks: np.ndarray, recent: li
 
     if with_words:
         yield counts(found.keys(1))
-    for length in recent:
-        mark = _marks(marks, found.keys(length))
-        first, second = mark[:-1], mark[1:]
-        active = np.flatnonzero((found.room[:-1] > length) & (first > 0) & (second > 0) & (first + second > 2))
+    for length in lengths:
+        keys = found.keys(length)
+        known = _marked(reached, keys)
+        active = np.flatnonzero((found.room[:-1] > length) & known[:-1] & known[1:])
+        active = active[_marked(recent, keys[active]) | _marked(recent, keys[active + 1])]
         if len(active):
             yield counts(found.keys(length + 1)[active])
 
 
-def _label(part: pa.RecordBatch, longest: int, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _label(part: pa.RecordBatch, longest: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The strings of sequences that may have reached the threshold, and the words of each language."""
     found = Sequences(part)
     names = found.langs.dictionary.cast(pa.string())
@@ -106,7 +116,7 @@ def _label(part: pa.RecordBatch, longest: int, marks: np.ndarray) -> Iterator[pa
                                       pa.array(total, pa.int64())], ["lang", "phrase", "key", "words"])
     for length in range(1, longest + 1):
         keys = found.keys(length)
-        at = np.flatnonzero((_marks(marks, keys) > 0) & (found.room >= length))
+        at = np.flatnonzero(_marked(wanted, keys) & (found.room >= length))
         keys, index = np.unique(keys[at], return_index=True)
         at = at[index]
         yield pa.RecordBatch.from_arrays([
@@ -122,20 +132,24 @@ def _bits(phrases: DataFrame, bits: int) -> np.ndarray:
     out = np.zeros(max(bits, 1 << 15) // 8, np.uint8)
     for row in rows:
         out[(row.bucket - 1) << 12:row.bucket << 12] = np.frombuffer(row.bits, np.uint8)
-    return np.unpackbits(out, count=bits, bitorder="little")
+    return out[:bits // 8]
+
+
+def _map_size(phrases: int, largest: int) -> int:
+    return min(largest, 1 << max(10, (phrases * MAP_SHARE).bit_length()))
 
 
 def _by_slice(work, *options):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", COUNTED_BYTES):
                 yield from work(part, *options)
 
     return run
 
 
 def count_phrases(docs: DataFrame, longest: int = 5, threshold: int = 100, shards: int = SHARDS,
-                  map_size: int = MAP_SIZE, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
+                  largest_map: int = LARGEST_MAP, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
     """Count the phrases of up to ``longest`` (at most 7) words that occur ``threshold`` times in their language.
 
     Returns the phrases (``lang``, ``phrase``, ``length``, ``n``), single words included, and the
@@ -154,10 +168,11 @@ def count_phrases(docs: DataFrame, longest: int = 5, threshold: int = 100, shard
     step, latest = 0, 0
     while step < shards or step <= latest + shards:
         # A longer phrase is active while it has not seen all shards since the later of its parts got there.
-        news = known.where((F.col("reached") >= step - shards) & (F.col("key").bitwiseAND(7) < longest))
-        recent = sorted(r.length for r in news.select(F.col("key").bitwiseAND(7).alias("length")).distinct().collect())
-        marks = _bits(known, map_size) + _bits(news, map_size)
-        scan = _by_slice(_count, step < shards, marks, recent)
+        new = (F.col("reached") >= step - shards) & (F.col("key").bitwiseAND(7) < longest)
+        sizes = known.groupBy(new.alias("new"), F.col("key").bitwiseAND(7).alias("length")).count().collect()
+        size = _map_size(sum(r["count"] for r in sizes), largest_map)
+        scan = _by_slice(_count, step < shards, _bits(known, size), _bits(known.where(new), size),
+                         sorted(r.length for r in sizes if r.new))
         texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(scan, _COUNTS).groupBy("key").agg(
             F.sum("n").alias("n")).write.parquet(f"{path}/counts/{step}")
         # The last scans cover every shard once, so their sum is never too high, and right after a full cycle.
@@ -170,13 +185,18 @@ def count_phrases(docs: DataFrame, longest: int = 5, threshold: int = 100, shard
             latest = step
         step += 1
     frequent = known.select("key", "n")
-    labels = texts.select("lang", "text").mapInArrow(_by_slice(_label, longest, _bits(frequent, map_size)),
-                                                     "lang string, phrase string, key long, words long")
-    labels.groupBy("lang", "phrase", "key").agg(F.sum("words").alias("words")).join(frequent, "key", "left").where(
-        "key is null or n is not null").write.parquet(f"{path}/named")
-    named = spark.read.schema("key long, lang string, phrase string, words long, n long").parquet(f"{path}/named")
-    return named.where("key is not null").select("lang", "phrase", F.col("key").bitwiseAND(7).cast("int").alias("length"), "n"), \
-        named.where("key is null and words > 0").select("lang", F.col("words").alias("n"))
+    # Nearly all phrases occur in a small part of the texts; only the missing ones are looked for in the rest.
+    early = F.xxhash64("text") % FIRST_NAMED == 0
+    for name, docs in (("early", texts.where(early)), ("late", texts.where(~early))):
+        scan = _by_slice(_label, longest, _bits(frequent, _map_size(frequent.count(), largest_map)))
+        docs.select("lang", "text").mapInArrow(scan, _NAMES).groupBy("lang", "phrase", "key").agg(
+            F.sum("words").alias("words")).join(frequent, "key", "left").where(
+            "key is null or n is not null").write.parquet(f"{path}/names/part={name}")
+        named = spark.read.schema(f"{_NAMES}, n long, part string").parquet(f"{path}/names")
+        frequent = frequent.join(named, "key", "left_anti")
+    length = F.col("key").bitwiseAND(7).cast("int").alias("length")
+    return named.where("key is not null").select("lang", "phrase", length, "n"), named.where(
+        "key is null and words > 0").groupBy("lang").agg(F.sum("words").alias("n"))
 
 
 def _part(first: Column | int, length: Column) -> Column:

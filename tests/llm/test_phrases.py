@@ -71,7 +71,7 @@ def test_equals_counting_everything(spark, threshold, covered, top, shards):
 
 def test_shared_bits_do_not_change_counts(spark):
     rows = made_rows(5, 150)
-    phrases, words = count_phrases(spark.createDataFrame(rows, "lang string, text string"), 3, 15, shards=2, map_size=64)
+    phrases, words = count_phrases(spark.createDataFrame(rows, "lang string, text string"), 3, 15, shards=2, largest_map=64)
     counts, total = all_counts(rows, 3)
     assert {(r.lang, tuple(r.phrase.split(" "))): r.n for r in phrases.collect()} == {
         k: n for k, n in counts.items() if n >= 15}
