@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from rulewatch.operators import agent as A
 from rulewatch.operators import companies as C
 from rulewatch.operators import documents as D
 from rulewatch.operators import enrich as E
+from rulewatch.operators import keyword_index as KI
 from rulewatch.operators import metrics as M
 from rulewatch.operators import models as MD
 from rulewatch.operators import questions as Q
@@ -26,7 +26,7 @@ from rulewatch.operators import statistics as SA
 from rulewatch.operators import tracking as TR
 from rulewatch.plans import layers as L
 from rulewatch.plans import refresh as RF
-from rulewatch.session import job_dir
+from rulewatch.session import job_dir, run_dir
 from rulewatch.streaming import incremental as ST
 from rulewatch.sources import files as FS
 from rulewatch.sources import pages as PG
@@ -287,23 +287,22 @@ def top_companies(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- search
 
-def _search_inputs(spark: SparkSession, root: str):
-    """Corpus and postings, kept for the several actions a search job runs over them."""
-    corpus = L.corpus(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    return corpus, S.term_counts(corpus).persist(StorageLevel.MEMORY_AND_DISK)
+def _stored_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """The search corpus, written once for the several steps of a search job."""
+    path = f"{run_dir(spark, 'search-corpus')}/corpus"
+    L.corpus(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def build_search_index(spark: SparkSession, root: str) -> DataFrame:
-    """Term counts of each current abstract (the keyword index)."""
-    _, postings = _search_inputs(spark, root)
-    return postings
+    """Term counts of each current abstract (the keyword index), over the stored corpus."""
+    return S.term_counts(_stored_corpus(spark, root))
 
 
 def keyword_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten best BM25 documents for each logged search."""
-    corpus, postings = _search_inputs(spark, root)
-    requests = read_table(spark, root, SEARCH_REQUESTS, ["request_id", "query_text"])
-    return S.keyword_search(corpus, postings, requests)
+    index = KI.build_index(_stored_corpus(spark, root), run_dir(spark, "keyword-index"))
+    return KI.keyword_search(index, read_table(spark, root, SEARCH_REQUESTS, ["request_id", "query_text"]))
 
 
 def vector_search(spark: SparkSession, root: str) -> DataFrame:
@@ -317,10 +316,11 @@ def vector_search(spark: SparkSession, root: str) -> DataFrame:
 
 def search_documents(spark: SparkSession, root: str) -> DataFrame:
     """Filtered, fused keyword and vector search: at most ten hits per request."""
-    corpus, postings = _search_inputs(spark, root)
+    corpus = _stored_corpus(spark, root)
+    index = KI.build_index(corpus, run_dir(spark, "keyword-index"))
     vectors = S.latest_vectors(read_table(spark, root, ABSTRACT_EMBEDDINGS), corpus)
     requests = read_table(spark, root, SEARCH_REQUESTS)
-    return S.fused_search(corpus, postings, vectors, requests)
+    return S.fused_search(corpus, index, vectors, requests)
 
 
 def embed_abstracts(spark: SparkSession, root: str) -> DataFrame:
@@ -376,9 +376,10 @@ def answer_agent_questions(spark: SparkSession, root: str) -> DataFrame:
     """Route each question to search, metrics, company impact, filings or the PDF tool
     and write a reply citing document numbers."""
     ci = L.CompanyInputs(spark, root)
-    corpus, postings = _search_inputs(spark, root)
-    return A.answer_agent_questions(_questions(spark, root), ci.document_impact(), corpus, postings,
-                                    _pdf_files(spark, root))
+    corpus = _stored_corpus(spark, root)
+    questions = read_table(spark, root, QUESTIONS, ["question_id", "doc_number", "question", "asked_at"])
+    return A.answer_agent_questions(questions, ci.document_impact(), corpus, KI.build_index(
+        corpus, run_dir(spark, "keyword-index")), _pdf_files(spark, root), L.gold(spark, root))
 
 
 # ---------------------------------------------------------------- model-backed enrichment

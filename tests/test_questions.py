@@ -137,3 +137,6 @@ def test_replies_are_about_the_document_asked_about(spark, sf01):
     replies = jobs.answer_agent_questions(spark, sf01).collect()
     assert {r.question_id: r.doc_number for r in replies} == want
     assert all(r.reply for r in replies)
+    for r in replies:
+        assert all(f"[{number}]" in r.reply for number in r.citations), r
+    assert len({r.reply for r in replies if r.tool == "statistics"}) > 1
