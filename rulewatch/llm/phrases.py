@@ -184,19 +184,20 @@ def count_phrases(docs: DataFrame, longest: int = 5, threshold: int = 100, shard
         if not known.where((F.col("reached") == step) & (F.col("key").bitwiseAND(7) < longest)).isEmpty():
             latest = step
         step += 1
-    frequent = known.select("key", "n")
+    frequent = missing = known.select("key", "n")
     # Nearly all phrases occur in a small part of the texts; only the missing ones are looked for in the rest.
     early = F.xxhash64("text") % FIRST_NAMED == 0
     for name, docs in (("early", texts.where(early)), ("late", texts.where(~early))):
-        scan = _by_slice(_label, longest, _bits(frequent, _map_size(frequent.count(), largest_map)))
+        scan = _by_slice(_label, longest, _bits(missing, _map_size(missing.count(), largest_map)))
         docs.select("lang", "text").mapInArrow(scan, _NAMES).groupBy("lang", "phrase", "key").agg(
-            F.sum("words").alias("words")).join(frequent, "key", "left").where(
-            "key is null or n is not null").write.parquet(f"{path}/names/part={name}")
-        named = spark.read.schema(f"{_NAMES}, n long, part string").parquet(f"{path}/names")
-        frequent = frequent.join(named, "key", "left_anti")
-    length = F.col("key").bitwiseAND(7).cast("int").alias("length")
-    return named.where("key is not null").select("lang", "phrase", length, "n"), named.where(
-        "key is null and words > 0").groupBy("lang").agg(F.sum("words").alias("n"))
+            F.sum("words").alias("words")).write.parquet(f"{path}/names/part={name}")
+        names = spark.read.schema(f"{_NAMES}, part string").parquet(f"{path}/names")
+        missing = missing.join(names, "key", "left_anti")
+    # Names found through a shared bit may come twice, or belong to phrases that are not frequent.
+    names.where("key is not null").select("lang", "phrase", "key").distinct().join(frequent, "key").select(
+        "lang", "phrase", F.col("key").bitwiseAND(7).cast("int").alias("length"), "n").write.parquet(f"{path}/phrases")
+    words = names.where("key is null and words > 0").groupBy("lang").agg(F.sum("words").alias("n"))
+    return spark.read.parquet(f"{path}/phrases"), words
 
 
 def _part(first: Column | int, length: Column) -> Column:
