@@ -93,8 +93,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``docs`` with ``mix``: ``source_size`` and ``target`` in words, and ``copies`` of the document to use.
+                text_col: str = "text", source_col: str = "source", result_col: str = "mix") -> DataFrame:
+    """``docs`` with ``result_col``, which must be new: ``source_size`` and ``target`` in words, and ``copies`` of the document to use.
 
     Sources, ordered by code point with null last, get the repeating ``weights`` and share as
     many words as all documents have. No source gets more than ``max_repeats`` times its words
@@ -107,4 +107,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
     copies = F.col("mix_plan.copies") + (_place(f"mix_docs.{id_col}", f"mix_docs.{text_col}") < F.col(
         "mix_plan.threshold")).cast("int")
     return docs.alias("mix_docs").join(plan, F.col(f"mix_docs.{source_col}").eqNullSafe(F.col("mix_plan.source"))).select(
-        "mix_docs.*", F.struct("mix_plan.source_size", "mix_plan.target", copies.alias("copies")).alias("mix"))
+        "mix_docs.*", F.struct("mix_plan.source_size", "mix_plan.target", copies.alias("copies")).alias(result_col))

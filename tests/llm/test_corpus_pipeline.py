@@ -45,3 +45,8 @@ def test_near_copies_with_missing_and_repeated_ids(spark, sf001):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     got = corpus_pipeline.drop_near_copies(spark, docs, sf001).collect()
     assert sorted(map(tuple, got), key=str) == sorted([(None, first), (2, second), (3, third), (None, None)], key=str)
+
+
+def test_a_column_named_mix_stays(spark, sf001):
+    docs = spark.createDataFrame([(1, "one two three", "a", "x")], "doc_id long, text string, source string, mix string")
+    assert [tuple(r) for r in corpus_pipeline.mix_sources(spark, docs, sf001).distinct().collect()] == [(1, "one two three", "a", "x")]
