@@ -55,8 +55,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their share of all words."""
-    mixed = source_mix.mix_sources(docs)
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies")))).select(*docs.columns)
+    mixed = source_mix.mix_sources(docs, result_col="_mix")
+    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_mix.copies")))).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
