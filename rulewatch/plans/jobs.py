@@ -46,8 +46,16 @@ from rulewatch.sources.tables import (
 # ---------------------------------------------------------------- document layers
 
 def parse_documents_lenient(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze: one typed row per delivered document; invalid dates become NULL."""
-    return D.parse_documents(read_feed_pages(spark, root))
+    """Bronze: one typed row per delivered document; invalid dates become NULL.
+
+    The job's lasting folder gets the rows without documents (``quarantine``) and the documents
+    whose date was invalid (``quarantine_dates``).
+    """
+    raw = read_feed_pages(spark, root)
+    out = job_dir(spark, "bronze", root)
+    RF.materialize(D.quarantine_pages(raw), f"{out}/quarantine")
+    RF.materialize(D.invalid_dates(D.bronze_with_lineage(raw, with_date_flag=True)), f"{out}/quarantine_dates")
+    return D.parse_documents(raw)
 
 
 def parse_documents(spark: SparkSession, root: str) -> DataFrame:

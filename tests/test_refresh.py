@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from rulewatch.plans import jobs
 from rulewatch.plans import layers as L
 from rulewatch.plans import refresh as RF
+from rulewatch.session import job_dir
 
 
 def _rows(df):
@@ -45,3 +47,10 @@ def test_company_tables_counts_equal_written_tables(spark, sf001, scratch_dir):
             assert r.top_affected_tickers is None
     for name in ("industry_reference", "document_view", "enriched_documents"):
         assert spark.read.parquet(f"{out}/{name}").count() > 0
+
+
+def test_lenient_parse_sets_bad_input_aside(spark, sf001):
+    bronze = jobs.parse_documents_lenient(spark, sf001)
+    out = job_dir(spark, "bronze", sf001)
+    assert _rows(spark.read.parquet(f"{out}/quarantine")) == _rows(jobs.quarantine_feed_pages(spark, sf001)) != []
+    assert 0 < spark.read.parquet(f"{out}/quarantine_dates").count() <= bronze.where("publication_date is null").count()
