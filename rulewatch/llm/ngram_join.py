@@ -15,8 +15,11 @@ partners at all:
 3. Of those, each document offers its rarest, again as many as any partner must share one of.
    N-grams that no other document has need not be offered, so most documents drop out.
 4. Documents connected through offered n-grams form neighbourhoods, whose texts meet in one
-   task. Large neighbourhoods are cut by set size and into blocks, and each pair of blocks of
-   comparable size is searched.
+   task. In ordinary prose, chains of shared phrases make neighbourhoods that grow with the corpus.
+   Only documents that offer the same n-gram meet there, so the work follows the number of
+   documents that share a rare phrase.
+5. What is still large, such as thousands of near copies of one text, is cut by set size and into
+   blocks, and each pair of blocks of comparable size is searched.
 
 No step emits the pairs of a group; a search returns only links that connect new documents.
 """
@@ -166,8 +169,8 @@ def _size_bands(percent: int) -> Column:
     return F.array(band, band + 1)
 
 
-def _neighbour_links(classes: DataFrame, chunks: int, percent: int) -> DataFrame:
-    """Edges that connect all documents which could be partners (steps 2 and 3)."""
+def _offered(classes: DataFrame, chunks: int, percent: int) -> DataFrame:
+    """Rows ``key, band, id``: any two partners have a key and band in common (steps 2 and 3)."""
     rows = classes.select(F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int").alias("chunk"), "id", "size", "low")
 
     def offer(table: pa.Table) -> pa.Table:
@@ -196,12 +199,43 @@ def _neighbour_links(classes: DataFrame, chunks: int, percent: int) -> DataFrame
 
     counts = key_exchange.answer(rows.groupBy("chunk").applyInArrow(offer, key_exchange.ASK_SCHEMA), np.add,
                                  lambda own, total, holders: total > 1)
-    offered = rows.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
+    return rows.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
         rarest, "key long, id long, size long").select("key", "id", F.explode(_size_bands(percent)).alias("band"))
+
+
+def _neighbour_links(offered: DataFrame) -> DataFrame:
+    """Edges that connect all documents which could be partners."""
     lowest = offered.groupBy("key", "band").agg(F.min("id").alias("b"))
     return offered.join(lowest, ["key", "band"]).where("id != b").select(F.col("id").alias("a"), "b").distinct()
 
 
+def _by_shared_ngram(members: DataFrame, offered: DataFrame) -> DataFrame:
+    """Regroup ``members`` of large neighbourhoods by the n-grams they offer, where that moves less text.
+
+    A neighbourhood cut into blocks sends each text to every block. Grouped by n-gram, a text goes
+    to each n-gram that it shares; n-grams with the same holders count once. Near copies share most
+    of theirs and stay together, while texts chained by phrases come apart.
+    """
+    blocks = F.floor(F.col("bytes") / BLOCK_TEXT) + 1
+    large = members.groupBy("component").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") >= BLOCK_TEXT).select(
+        "component", (F.col("bytes") * blocks).alias("in_blocks"))
+    if large.isEmpty():
+        return members
+    stored = run_dir(members.sparkSession, "ngram-groups")
+    held = offered.join(members.join(large, "component"), offered["id"] == members["node"])
+    groups = held.groupBy("component", "in_blocks", "key", "band").agg(
+        F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("who"), F.sum("bytes").alias("bytes"))
+    groups.where("holders > 1").groupBy("component", "in_blocks", "holders", "who").agg(
+        F.min(F.struct("key", "band")).alias("first"), F.min("bytes").alias("bytes")).write.parquet(stored)
+    groups = members.sparkSession.read.parquet(stored)
+    apart = groups.groupBy("component", "in_blocks").agg(F.sum(F.col("bytes") * blocks).alias("by_ngram")).where(
+        "by_ngram < in_blocks").select("component")
+    chosen = groups.join(apart, "component", "left_semi").select("first.*")
+    regrouped = offered.join(chosen, ["key", "band"]).join(members, F.col("id") == F.col("node")).select(
+        "node", F.xxhash64("key", "band").alias("component"), "size", "bytes")
+    return members.join(apart, "component", "left_anti").select("node", "component", "size", "bytes").unionByName(regrouped)
+
+
 def _search_tasks(members: DataFrame, percent: int) -> DataFrame:
     """Deal ``members(node, component, size, bytes)`` to search tasks: ``node, task, side``.
 
@@ -248,9 +282,11 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: st
     classes = profiles.where("size > 0 and id is not null").groupBy(*sets).agg(
         F.min("id").alias("id"), F.max("bytes").alias("bytes"))
     one_each = profiles.join(classes.select("id", *sets), ["id", *sets], "left_semi")
-    near = connected_components(_neighbour_links(one_each, chunks, percent))
+    _offered(one_each, chunks, percent).write.parquet(f"{stored}-offered")
+    offered = spark.read.parquet(f"{stored}-offered")
+    near = connected_components(_neighbour_links(offered))
     members = near.join(classes, near["node"] == classes["id"]).select("node", "component", "size", "bytes")
-    tasks = _search_tasks(members, percent)
+    tasks = _search_tasks(_by_shared_ngram(members, offered), percent).distinct()
     gathered = texts.join(tasks, texts["id"] == tasks["node"]).select("task", "node", "side", "text")
     links = gathered.groupBy("task").applyInArrow(lambda table: _search(table, width, percent), "a long, b long")
     found = connected_components(links)

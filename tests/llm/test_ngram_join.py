@@ -74,6 +74,36 @@ def test_large_neighbourhoods_are_searched_in_blocks(spark, monkeypatch):
     assert sorted(tuple(r) for r in got) == all_pairs(rows, 3, 90)
 
 
+def chained_texts(count):
+    """Made-up prose: texts of six phrases, each of which a few other texts use; some have a near copy."""
+    rng = random.Random(count)
+    texts = []
+    for i in range(count):
+        used = [rng.randrange(2 * count) for _ in range(6)]
+        texts.append(" ".join(f"p{p}x{k}" for p in used for k in range(20)))
+        if i % 10 == 0:
+            texts.append(texts[-1] + " end")
+    return list(enumerate(texts))
+
+
+def test_texts_chained_by_phrases_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXT", 5000)
+    moved = {}
+    plan = ngram_join._search_tasks
+
+    def watched(members, percent):
+        tasks = plan(members, percent).distinct()
+        moved[count] = tasks.count()
+        return tasks
+
+    monkeypatch.setattr(ngram_join, "_search_tasks", watched)
+    for count in (100, 400):
+        rows = chained_texts(count)
+        got = group_similar(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+        assert sorted(tuple(r) for r in got) == all_pairs(rows, 5, 80)
+    assert moved[400] < 5 * moved[100]
+
+
 def test_empty_table_and_null_ids(spark):
     assert group_similar(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     rows = [(None, "a b c"), (2, "a b c"), (None, None)]
