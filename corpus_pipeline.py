@@ -18,6 +18,10 @@ from rulewatch.session import run_dir
 from rulewatch.sources.tables import read_table
 
 
+# Matching words from which on a benchmark hit is taken for a leak.
+CHANCE_WORDS = 5
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier learned from ``labels`` does not find toxic."""
     labelled = labelled_texts(docs, read_table(spark, folder, "labels"), "toxic")
@@ -48,9 +52,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no passage of a benchmark item.
+
+    Fewer than ``CHANCE_WORDS`` matching words, as all hits of shorter items have, can be chance and
+    remove nothing.
+    """
     hits = decontamination.with_benchmark_hits(docs, read_table(spark, folder, "benchmark"), hits_col="_hits")
-    return hits.where(F.size("_hits") == 0).drop("_hits")
+    return hits.where(~F.exists("_hits", lambda hit: hit["matches"] >= CHANCE_WORDS)).drop("_hits")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
