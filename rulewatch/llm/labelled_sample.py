@@ -20,6 +20,21 @@ def sample_rows(rows: DataFrame, by: str, max_rows: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.col(by)), F.lit(_STEPS)) < int(_STEPS * max_rows / count))
 
 
+def sample_each_class(rows: DataFrame, by: str, label: str, max_rows: int) -> DataFrame:
+    """About ``max_rows`` of ``rows``, with an equal part for each value of ``label``.
+
+    Values with fewer rows than their part keep all of them, so rare ones are never lost. The values
+    themselves are counted on the driver: they are the classes that a model tells apart.
+    """
+    counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
+    part = max_rows / max(1, len(counts))
+    for value, count in counts.items():
+        if count > part:
+            chosen = F.pmod(F.xxhash64(F.col(by)), F.lit(_STEPS)) < int(_STEPS * part / count)
+            rows = rows.where((F.col(label) != value) | chosen)
+    return rows
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = 20_000) -> DataFrame:
     """``text`` and ``label`` of about ``max_rows`` documents that ``labels`` covers.
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulewatch.llm.labelled_sample import sample_rows
+from rulewatch.llm.labelled_sample import sample_each_class
 from rulewatch.llm.word_arrays import NOT_LETTERS, Words, sliced, span_hashes, split_words, word_hashes
 from rulewatch.session import ship_package
 
@@ -54,11 +54,11 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max
         max_words: int = 100_000) -> LanguageModel:
     """Learn from the texts with a language in ``labelled``.
 
-    At most about ``max_rows`` texts are read, and the ``max_words`` most frequent words, split
+    At most about ``max_rows`` texts are read, equally many of each language as far as it has them. The ``max_words`` most frequent words, split
     evenly between the languages, are kept.
     """
-    rows = sample_rows(labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        "text is not null and lang is not null"), "text", max_rows)
+    rows = sample_each_class(labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
+        "text is not null and lang is not null"), "text", "lang", max_rows)
     counts = rows.select("lang", F.explode(F.split(F.lower("text"), "[\\x00-\\x60\\x7B-\\x7F]+")).alias("word")).where(
         "word != ''").groupBy("lang", "word").count()
     languages = sorted(r[0] for r in rows.select("lang").distinct().collect())

@@ -39,6 +39,15 @@ def test_languages_of_odd_rows(spark):
     assert {r.language.lang for r in language_id.predict(spark.createDataFrame(ODD, SCHEMA), nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_a_sample(spark):
+    # Made-up training texts: one language in a thousand.
+    rows = [(f"the cat number {i}", "en") for i in range(4000)] + [(f"der hund nummer {i}", "de") for i in range(4)]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), max_rows=100)
+    assert model.languages == ["de", "en"]
+    got = language_id.predict(spark.createDataFrame([("der hund",), ("the cat",)], "text string"), model).collect()
+    assert [r.language.lang for r in got] == ["de", "en"]
+
+
 def test_identity_terms_do_not_make_a_text_toxic(spark):
     # Made-up training texts: one group is mentioned mostly in toxic ones.
     rows = ([(f"the muslims are idiots {i}", 1) for i in range(60)] + [(f"you idiots {i}", 1) for i in range(30)]

@@ -50,3 +50,12 @@ def test_near_copies_with_missing_and_repeated_ids(spark, sf001):
 def test_a_column_named_mix_stays(spark, sf001):
     docs = spark.createDataFrame([(1, "one two three", "a", "x")], "doc_id long, text string, source string, mix string")
     assert [tuple(r) for r in corpus_pipeline.mix_sources(spark, docs, sf001).distinct().collect()] == [(1, "one two three", "a", "x")]
+
+
+def test_one_word_items_do_not_empty_the_corpus(spark, scratch_dir):
+    leak = " ".join(f"q{i}" for i in range(15))
+    items = spark.createDataFrame([(1, "in"), (2, "of the"), (3, leak)], "item_id long, text string")
+    items.write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "made in one of the towns"), (2, f"see {leak} in"), (3, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3]
