@@ -1,8 +1,11 @@
 """Batch refresh jobs that write the stored tables, each replacing its previous version.
 
 Every table is written once per run and later steps read the written copy, so model
-backends run once per row and lineage stays short. Writes overwrite, so a rerun on the
-same input leaves identical tables.
+backends run once per row and lineage stays short. A rerun on the same input leaves identical
+tables.
+
+A table's folder holds two copies, and a refresh overwrites the older one. The new copy counts once
+it is complete: until then, and after a refresh that failed, ``read_stored`` gives the last one.
 """
 
 from __future__ import annotations
@@ -17,16 +20,43 @@ from rulewatch.session import write_parallelism
 from rulewatch.sources.tables import read_company_tables, read_feed_pages
 
 
+COPIES = ("copy-a", "copy-b")
+
+
+def _complete_copies(spark: SparkSession, path: str) -> list[str]:
+    """The completely written copies of a stored table, oldest first."""
+    found = []
+    for copy in COPIES:
+        mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{copy}/_SUCCESS")
+        store = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if store.exists(mark):
+            found.append((store.getFileStatus(mark).getModificationTime(), copy))
+    return [copy for _, copy in sorted(found)]
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The last complete copy of the table that ``materialize`` keeps at ``path``."""
+    copies = _complete_copies(spark, path)
+    if not copies:
+        raise FileNotFoundError(f"no complete table in {path}")
+    return spark.read.parquet(f"{path}/{copies[-1]}")
+
+
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the written table."""
+    """Replace the table stored at ``path`` by ``df`` and return the written table.
+
+    The copy that readers use now stays as it is until the next refresh.
+    """
+    current = _complete_copies(df.sparkSession, path)[-1:]
+    target = f"{path}/{next(copy for copy in COPIES if copy not in current)}"
     if partition_by:
         # Cluster rows by the partition columns so each folder gets one file per task slice.
         df = df.repartition(write_parallelism(df.sparkSession), *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(target)
+    return df.sparkSession.read.parquet(target)
 
 
 def refresh_regulation_layers(spark: SparkSession, root: str, out: str, **backends) -> DataFrame:
