@@ -3,9 +3,9 @@
 Defaults are deterministic column expressions that run in the JVM. A caller may supply
 a model as a ``backend``: a plain Python callable over a pandas Series of texts that
 returns a Series (or list) of replies. Backends run in ``mapInPandas`` over Arrow
-batches, so the model sees whole batches and only the columns it needs. Task retries
-may repeat calls, so backends should be idempotent; store the result once (silver)
-before anything branches from it.
+batches. Task retries may repeat calls, so backends should be idempotent. ``replies``
+names a folder that keeps a model's replies: each distinct text is then sent once, over
+all deliveries and jobs that use the folder (see ``replies.ask_once``).
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Sequence
 
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +33,7 @@ from rulewatch.functions.text import (
     tokens,
     topic_default,
 )
+from rulewatch.operators.replies import ask, ask_once
 from rulewatch.session import ship_package
 
 TextBackend = Callable[[pd.Series], "pd.Series | Sequence[str | None]"]
@@ -41,8 +41,6 @@ LabelBackend = Callable[[pd.Series, Sequence[str]], "pd.Series | Sequence[str |
 VectorBackend = Callable[[pd.Series], "Sequence[Sequence[float] | None]"]
 
 ENTITY_KEYS = ("industry", "affected_parties", "compliance_deadline")
-# Name recorded for vectors from the built-in hashed embedding.
-DEFAULT_EMBEDDING_MODEL = "hashed-bow-64"
 
 # Words naming the parties a rule is addressed to, for the default entity extractor.
 AFFECTED_PARTY_PATTERN = (
@@ -70,24 +68,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _apply_text_backend(df: DataFrame, text: Column, out: str, backend: Callable[[pd.Series], object],
-                        out_type: T.DataType = T.StringType()) -> DataFrame:
-    """Run ``backend`` over ``text`` in Arrow batches and add its reply as column ``out``."""
-    ship_package(df.sparkSession)
-    staged = df.withColumn("_backend_in", text)
-    schema = T.StructType(staged.schema.fields + [T.StructField(out, out_type, True)])
-
-    def run(batches):
-        for pdf in batches:
-            replies = backend(pdf["_backend_in"]) if len(pdf) else []
-            pdf[out] = pd.Series(list(replies), index=pdf.index, dtype=object)
-            yield pdf
-
-    return staged.mapInPandas(run, schema).drop("_backend_in")
+def _replies(df: DataFrame, text: Column, out: str, backend: Callable[[pd.Series], object], store: str | None,
+             step: str, reply_type: T.DataType = T.StringType(), context: str = "") -> DataFrame:
+    """The backend's replies to ``text``; with a ``store``, from the step's folder there as far as it has them."""
+    if store is None:
+        return ask(df, text, out, backend, reply_type)
+    return ask_once(df, text, out, backend, f"{store}/{step}", reply_type, context)
 
 
 def summarize(df: DataFrame, col: str = "abstract", out: str = "summary", sentences: int = 2,
-              backend: TextBackend | None = None) -> DataFrame:
+              backend: TextBackend | None = None, replies: str | None = None) -> DataFrame:
     """Add a short summary of ``col``; a NULL text reads as "No abstract available".
 
     Default: the leading ``sentences`` sentences. With a backend, the model gets the
@@ -96,7 +86,7 @@ def summarize(df: DataFrame, col: str = "abstract", out: str = "summary", senten
     if backend is None:
         return df.withColumn(out, summary_default(col, sentences))
     text = F.concat(F.lit(SUMMARY_PROMPT), F.coalesce(_col(col), F.lit(MISSING_ABSTRACT_SUMMARY)))
-    return _apply_text_backend(df, text, out, backend)
+    return _replies(df, text, out, backend, replies, "summaries")
 
 
 def _default_entities(col: Column) -> Column:
@@ -116,7 +106,7 @@ def parse_entities_reply(reply: Column) -> Column:
 
 
 def extract_entities(df: DataFrame, col: str = "abstract", out: str = "extracted_entities",
-                     backend: TextBackend | None = None) -> DataFrame:
+                     backend: TextBackend | None = None, replies: str | None = None) -> DataFrame:
     """Add a JSON object with industry, affected parties and compliance deadline.
 
     Missing values are JSON null. A model reply that is not a JSON object gives NULL and
@@ -125,13 +115,13 @@ def extract_entities(df: DataFrame, col: str = "abstract", out: str = "extracted
     if backend is None:
         return df.withColumn(out, _default_entities(_col(col)))
     text = F.concat(F.lit(ENTITY_PROMPT), F.coalesce(_col(col), F.lit(MISSING_ABSTRACT_ENTITIES)))
-    return _apply_text_backend(df, text, "_entities_reply", backend).withColumn(
+    return _replies(df, text, "_entities_reply", backend, replies, "entities").withColumn(
         out, parse_entities_reply(F.col("_entities_reply"))).drop("_entities_reply")
 
 
 def classify_topic(df: DataFrame, col: str = "abstract", out: str = "primary_topic",
                    labels: Sequence[str] = TOPIC_LABELS, backend: LabelBackend | None = None,
-                   stems: Sequence[tuple[str, str]] = TOPIC_STEMS) -> DataFrame:
+                   stems: Sequence[tuple[str, str]] = TOPIC_STEMS, replies: str | None = None) -> DataFrame:
     """Add one topic label per row; a NULL text reads as "general".
 
     Default: count each label's stem in the lower-cased text, highest wins, ties to the
@@ -142,7 +132,8 @@ def classify_topic(df: DataFrame, col: str = "abstract", out: str = "primary_top
         return df.withColumn(out, topic_default(col, stems))
     labels = list(labels)
     text = F.coalesce(_col(col), F.lit(MISSING_ABSTRACT_TOPIC))
-    replied = _apply_text_backend(df, text, "_topic_reply", lambda s: backend(s, labels))
+    replied = _replies(df, text, "_topic_reply", lambda s: backend(s, labels), replies, "topics",
+                       context="\n".join(labels))
     return replied.withColumn(
         out, F.when(F.col("_topic_reply").isin(labels), F.col("_topic_reply")).otherwise(F.lit("other"))
     ).drop("_topic_reply")
@@ -150,15 +141,15 @@ def classify_topic(df: DataFrame, col: str = "abstract", out: str = "primary_top
 
 def enrich_documents(bronze: DataFrame, summary_backend: TextBackend | None = None,
                      entity_backend: TextBackend | None = None,
-                     topic_backend: LabelBackend | None = None) -> DataFrame:
+                     topic_backend: LabelBackend | None = None, replies: str | None = None) -> DataFrame:
     """Silver: bronze columns plus agency_name, summary, extracted_entities and primary_topic.
 
     The row count is unchanged. Extra bronze columns (such as lineage) are carried along.
     """
     df = bronze.withColumn("agency_name", J.first_array_name("agencies_json"))
-    df = summarize(df, backend=summary_backend)
-    df = extract_entities(df, backend=entity_backend)
-    return classify_topic(df, backend=topic_backend)
+    df = summarize(df, backend=summary_backend, replies=replies)
+    df = extract_entities(df, backend=entity_backend, replies=replies)
+    return classify_topic(df, backend=topic_backend, replies=replies)
 
 
 def _hash_vectors(token_lists: pd.Series, dims: int) -> pd.Series:
@@ -194,8 +185,8 @@ def hashed_embedding(text: Column | str, dims: int = 64) -> Column:
 
 
 def embed_texts(df: DataFrame, col: str = "abstract", out: str = "embedding",
-                backend: VectorBackend | None = None, dims: int = 64) -> DataFrame:
+                backend: VectorBackend | None = None, dims: int = 64, replies: str | None = None) -> DataFrame:
     """Add a vector per row: a supplied embedding model, or the hashed default."""
     if backend is None:
         return df.withColumn(out, hashed_embedding(col, dims))
-    return _apply_text_backend(df, _col(col), out, backend, T.ArrayType(T.FloatType()))
+    return _replies(df, _col(col), out, backend, replies, "embeddings", T.ArrayType(T.FloatType()))

@@ -8,8 +8,10 @@ deployment passes its own callables instead.
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 import regex
 
@@ -60,6 +62,19 @@ def stem_topic_model(texts: pd.Series, labels: Sequence[str]) -> list[str]:
     return out
 
 
+LETTER_GROUP_MODEL = "letter-groups-64"
+
+
+def letter_group_model(texts: pd.Series) -> list[list[float] | None]:
+    """Unit vectors of 64 numbers that count each text's hashed groups of three letters; None without any."""
+    out = []
+    for t in texts:
+        low = (t or "").lower().encode()
+        counts = np.bincount([zlib.crc32(low[i:i + 3]) % 64 for i in range(len(low) - 2)] or [0], minlength=64)
+        out.append((counts / np.linalg.norm(counts)).tolist() if len(low) > 2 else None)
+    return out
+
+
 def first_text_model(prompts: pd.Series, contents: pd.Series) -> list[str | None]:
     """Answers from the file bytes: their first sentence, decoded as UTF-8."""
     out = []

@@ -332,10 +332,10 @@ def search_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embed_abstracts(spark: SparkSession, root: str) -> DataFrame:
-    """A vector per current abstract from the default hashed-embedding model."""
-    corpus = L.corpus(spark, root)
-    return E.embed_texts(corpus.select("document_number", "abstract")).select(
-        "document_number", F.lit(E.DEFAULT_EMBEDDING_MODEL).alias("model"), "embedding")
+    """A vector per current abstract from a supplied embedding model (here a local stand-in); each text is sent once."""
+    corpus = L.corpus(spark, root).select("document_number", "abstract")
+    return E.embed_texts(corpus, backend=MD.letter_group_model, replies=_replies(spark, root)).select(
+        "document_number", F.lit(MD.LETTER_GROUP_MODEL).alias("model"), "embedding")
 
 
 # ---------------------------------------------------------------- questions and files
@@ -396,19 +396,24 @@ def _bronze(spark: SparkSession, root: str) -> DataFrame:
     return D.parse_documents(read_feed_pages(spark, root)).select("document_number", "_ingested_at", "abstract")
 
 
+def _replies(spark: SparkSession, root: str) -> str:
+    """Where the models' replies to the texts of ``root`` are kept for later jobs."""
+    return job_dir(spark, "model-replies", root)
+
+
 def summarize_with_model(spark: SparkSession, root: str) -> DataFrame:
-    """Summaries from a supplied model (here the local lead-sentence stand-in)."""
-    return E.summarize(_bronze(spark, root), backend=MD.lead_sentence_model)
+    """Summaries from a supplied model (here the local lead-sentence stand-in); each text is sent once."""
+    return E.summarize(_bronze(spark, root), backend=MD.lead_sentence_model, replies=_replies(spark, root))
 
 
 def extract_entities(spark: SparkSession, root: str) -> DataFrame:
-    """Entities as JSON from a supplied model (here the local keyword stand-in)."""
-    return E.extract_entities(_bronze(spark, root), backend=MD.keyword_entity_model)
+    """Entities as JSON from a supplied model (here the local keyword stand-in); each text is sent once."""
+    return E.extract_entities(_bronze(spark, root), backend=MD.keyword_entity_model, replies=_replies(spark, root))
 
 
 def classify_topic_with_model(spark: SparkSession, root: str) -> DataFrame:
-    """Topics from a supplied zero-shot classifier (here the local stem stand-in)."""
-    return E.classify_topic(_bronze(spark, root), backend=MD.stem_topic_model)
+    """Topics from a supplied zero-shot classifier (here the local stem stand-in); each text is sent once."""
+    return E.classify_topic(_bronze(spark, root), backend=MD.stem_topic_model, replies=_replies(spark, root))
 
 
 # ---------------------------------------------------------------- refresh jobs
@@ -420,16 +425,12 @@ def refresh_regulation_layers(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_company_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write the company tables and enriched documents to their lasting folder, replacing the last refresh; returns them."""
-    out = job_dir(spark, "company-tables", root)
-    silver = RF.materialize(L.silver(spark, root), f"{out}/silver")
-    return RF.refresh_company_tables(spark, root, silver, out)
+    return RF.refresh_company_tables(spark, root, L.silver(spark, root), job_dir(spark, "company-tables", root))
 
 
 def refresh_search_index(spark: SparkSession, root: str) -> DataFrame:
     """Write the search corpus and term table to their lasting folder, replacing the last refresh; returns the terms."""
-    out = job_dir(spark, "search-index", root)
-    silver = RF.materialize(L.silver(spark, root), f"{out}/silver")
-    return RF.refresh_search_index(spark, silver, out)
+    return RF.refresh_search_index(spark, L.silver(spark, root), job_dir(spark, "search-index", root))
 
 
 # ---------------------------------------------------------------- streaming

@@ -1,17 +1,26 @@
 """Shared building blocks for the named jobs: the document layers read from a table folder.
 
 Each function takes a session and the folder holding the stored tables and returns a
-lazy DataFrame; nothing here collects data to the driver.
+lazy DataFrame; nothing here collects data to the driver. Silver and the document view are
+stored by the first job that needs them and read by all later ones, until the landed pages or
+the code that builds them change.
 """
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulewatch.functions import json_fields, text
 from rulewatch.operators import documents as D
 from rulewatch.operators import enrich as E
-from rulewatch.sources.tables import read_feed_pages
+from rulewatch.plans.refresh import stored_or_built
+from rulewatch.session import job_dir
+from rulewatch.sources.tables import FEED_PAGES, read_feed_pages, table_state
 
 
 def bronze(spark: SparkSession, root: str, wrap_bare: bool = False) -> DataFrame:
@@ -19,9 +28,16 @@ def bronze(spark: SparkSession, root: str, wrap_bare: bool = False) -> DataFrame
     return D.bronze_with_lineage(read_feed_pages(spark, root), wrap_bare=wrap_bare)
 
 
+def _stored_layer(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A layer made from the landed pages, read from its lasting folder while that is current."""
+    code = "".join(inspect.getsource(module) for module in (D, E, json_fields, text))
+    state = f"{table_state(spark, root, FEED_PAGES)}:{hashlib.sha256(code.encode()).hexdigest()}"
+    return stored_or_built(spark, job_dir(spark, name, root), state, build)
+
+
 def silver(spark: SparkSession, root: str) -> DataFrame:
-    """Silver rows (bronze plus enrichment) with lineage columns."""
-    return E.enrich_documents(bronze(spark, root))
+    """Silver rows (bronze plus enrichment) with lineage columns, from the stored table."""
+    return _stored_layer(spark, root, "silver", lambda: E.enrich_documents(bronze(spark, root)))
 
 
 def silver_columns(df: DataFrame) -> DataFrame:
@@ -33,8 +49,8 @@ def gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_view(spark: SparkSession, root: str) -> DataFrame:
-    """The current document view with the kept delivery's PDF link as ``_pdf_url``."""
-    return D.document_view(silver(spark, root))
+    """The current document view with the kept delivery's PDF link as ``_pdf_url``, from the stored table."""
+    return _stored_layer(spark, root, "current-documents", lambda: D.document_view(silver(spark, root)))
 
 
 def public_view(df: DataFrame) -> DataFrame:
@@ -66,14 +82,9 @@ class CompanyInputs:
         from rulewatch.operators import companies as C
         from rulewatch.sources.tables import read_company_tables
 
-        from rulewatch.session import ensure_checkpoint_dir
-
         self.spark = spark
         self.root = root
-        # Several branches read the view; checkpointing it to the shared folder parses the
-        # feed once and cuts the lineage (a production run reads the stored view instead).
-        ensure_checkpoint_dir(spark)
-        self.docs = document_view(spark, root).checkpoint(eager=True)
+        self.docs = document_view(spark, root)
         self.companies, self.characteristics, self.reports = read_company_tables(spark, root)
         self.reference = C.industry_reference(self.characteristics)
         self.members = C.members(self.reference, self.characteristics, self.companies)

@@ -10,7 +10,10 @@ it is complete: until then, and after a refresh that failed, ``read_stored`` giv
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rulewatch.operators import companies as C
 from rulewatch.operators import documents as D
@@ -59,6 +62,20 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(target)
 
 
+def stored_or_built(spark: SparkSession, path: str, state: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table stored at ``path`` if it was built from ``state``; otherwise it is built and stored first.
+
+    ``state`` stands for everything the table depends on, such as ``tables.table_state`` of its
+    input; it is kept in a column that readers don't see. One job at a time may build a table.
+    """
+    if _complete_copies(spark, path):
+        stored = read_stored(spark, path)
+        first = stored.select("_state").first()
+        if first and first[0] == state:
+            return stored.drop("_state")
+    return materialize(build().withColumn("_state", F.lit(state)), path).drop("_state")
+
+
 def refresh_regulation_layers(spark: SparkSession, root: str, out: str, **backends) -> DataFrame:
     """Landed pages to bronze, silver and gold tables under ``out``; returns gold.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEED_PAGES = "feed_pages"
 COMPANY_INDEX = "company_index"
@@ -30,6 +31,17 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
+def table_state(spark: SparkSession, root: str, name: str) -> str:
+    """A fingerprint of a stored table's files: it changes when one is added, removed or rewritten.
+
+    Only file metadata is read, no column.
+    """
+    files = spark.read.parquet(table_path(root, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    count, total = files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+    return f"{count}:{total}"
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread an input read as fewer partitions than the cluster has cores.
 

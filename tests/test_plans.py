@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from rulewatch.plans import jobs
+from rulewatch.operators.documents import document_view
+from rulewatch.operators.enrich import enrich_documents
+from rulewatch.plans import jobs, layers
 
 NO_PAIRS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 PYTHON = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF")
@@ -28,6 +30,16 @@ def test_default_paths_stay_in_the_jvm(spark, sf001, name):
     assert not any(op in plan for op in PYTHON), plan
 
 
+def test_layers_are_built_in_the_jvm(spark, sf001):
+    silver = enrich_documents(layers.bronze(spark, sf001))
+    assert not any(op in _plan(document_view(silver)) for op in PYTHON)
+
+
+@pytest.mark.parametrize("name", ["gold_rollup", "document_view", "company_exposure", "keyword_search"])
+def test_jobs_read_stored_layers(spark, sf001, name):
+    assert "parse_json" not in _plan(getattr(jobs, name)(spark, sf001)).lower()
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(jobs.related_filings(spark, sf001))
     assert "ReadSchema: struct<cik:string,company_name:string,form_type:string,filed_date:date" in plan
