@@ -66,6 +66,21 @@ def test_files_attach_and_answer(spark):
     assert replies == {(1, "23 bytes"), (2, None), (3, None), (4, None)}
 
 
+def test_a_file_travels_once_for_many_questions(spark):
+    asked = spark.range(450).select(F.col("id").alias("question_id"), F.lit("A").alias("doc_number"),
+                                    F.when(F.col("id") > 0, F.concat(F.lit("made-up question "), "id")).alias("question"))
+    attached = Q.attach_files(asked.unionByName(asked.limit(1)), _files(spark))
+
+    def model(prompts, contents):  # a fake model that tells how many questions came with the file
+        assert {id(c) for c in contents} == {id(contents.iloc[0])}
+        return [f"{len(prompts)} questions" for _ in prompts]
+
+    answers = Q.answer_questions(attached, _files(spark), model)
+    assert answers.columns == [*attached.columns, "answer"]
+    assert {r.answer: r["count"] for r in answers.groupBy("answer").count().collect()} == {
+        "200 questions": 400, "51 questions": 51}
+
+
 def test_fetch_missing_files(spark, scratch_dir):
     files = _files(spark)
     view = spark.createDataFrame([("A", "u/A"), ("B", "u/B"), ("C", "u/C"), ("D", None), ("E", "u/fail")],
@@ -85,6 +100,11 @@ def test_fetch_missing_files(spark, scratch_dir):
     stored = FS.read_files(spark, folder)
     assert sorted(r.document_number for r in stored.collect()) == ["B", "C"]
 
+    # The same folder by its address: what it holds is not downloaded again.
+    again = {r.document_number: r for r in FS.fetch_files(todo, lambda url: b"other", f"file://{folder}").collect()}
+    assert again["B"].length == out["B"].length and again["E"].length == len(b"other")
+    assert sorted(os.listdir(folder)) == ["B.pdf", "C.pdf", "E.pdf"]
+
 
 def test_rows_to_pages_round_trip(spark):
     schema = ("document_number string, title string, document_type string, primary_agency string, "
