@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
-import json
 from collections.abc import Callable
 
 import pandas as pd
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulewatch.session import ship_package
-from rulewatch.sources.api import DEFAULT_URL, page_params, page_url
+from rulewatch.sources.api import DEFAULT_URL, page_params, page_url, published_between, total_pages
 
 # Gives the text of one response for the API address and its request parameters.
 PageFetcher = Callable[[str, dict], str]
@@ -36,12 +35,11 @@ def _pull_month(start: dt.date, fetch: PageFetcher, url: str):
     end = start.replace(day=calendar.monthrange(start.year, start.month)[1])
     page, total = 1, 1
     while page <= total:
-        params = page_params(page) | {"conditions[publication_date][gte]": start.isoformat(),
-                                      "conditions[publication_date][lte]": end.isoformat()}
+        params = page_params(page) | published_between(start, end)
         body = error = None
         try:
             body = fetch(url, params)
-            total = int(json.loads(body)["total_pages"])
+            total = total_pages(body)
         except Exception as problem:  # whatever went wrong, the month is told apart and pulled again
             error = f"{type(problem).__name__}: {problem}"
         yield start, page, body, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), page_url(url, params), error
