@@ -84,8 +84,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The measurements of each document and whether the current rules keep it."""
-    ledger = quality_rules.measure(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    """The measurements of each document and whether the current rules keep it, from the stored ledger."""
+    stored = run_dir(spark, "rule-ledger")
+    quality_rules.measure(read_table(spark, folder, "documents", ["doc_id", "text"])).write.parquet(stored)
+    ledger = spark.read.parquet(stored)
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          quality_rules.fails(quality_rules.POLICIES["base"]).alias("base_failed"),
                          (~quality_rules.fails(quality_rules.POLICIES["v1"])).alias("kept"))

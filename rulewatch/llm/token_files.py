@@ -1,9 +1,9 @@
 """Token ids of documents in compressed, searchable files.
 
 Each file holds the ids of a range of documents in ascending id order as wavelet matrices:
-one bit plane for each bit of the ids, each plane ordered by the bits above it. With counts
-of set bits along the planes, a reader can get a single token, count an id in any range or
-find its occurrences without unpacking the rest (``WaveletMatrix``).
+one bit plane for each bit of the ids, each plane ordered by the bits above it. Counts of set
+bits along the planes are stored beside them, so single tokens (``tokens_at``), numbers of
+occurrences (``count_tokens``) and their places (``find_token``) are read without decoding.
 
 A file is Parquet, so that Spark can write it to and read it from any store; each row is one
 matrix over whole documents.
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +32,7 @@ MATRIX_TOKENS = 2 << 20
 KNOWN_PIECES = 200_000
 
 _FILE_SCHEMA = ("shard int, matrix int, n_tokens long, doc_ids binary, doc_tokens binary, "
-                "planes array<binary>, zeros array<long>")
+                "planes array<binary>, zeros array<long>, ones array<binary>")
 _RANK_WORDS = 8  # 64-bit words between stored counts
 
 
@@ -43,21 +43,22 @@ class WaveletMatrix:
     size: int
     planes: list[np.ndarray]  # packed bits as 64-bit words
     zeros: list[int]  # clear bits of each plane
-
-    def __post_init__(self) -> None:
-        self._counts: dict[int, np.ndarray] = {}
+    ones: list[np.ndarray]  # set bits of each plane before every group of words, and in all
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes, zeros = [], []
+        planes, zeros, counts = [], [], []
         for bit in reversed(range(int(ids.max()).bit_length() if len(ids) else 0)):
             ones = (ids >> ids.dtype.type(bit)) & ids.dtype.type(1) != 0
             packed = np.packbits(ones, bitorder="little")
-            planes.append(np.append(packed, np.zeros(-len(packed) % 8, np.uint8)).view(np.uint64))
+            plane = np.append(packed, np.zeros(-len(packed) % 8, np.uint8)).view(np.uint64)
+            per_group = np.add.reduceat(np.bitwise_count(plane).astype(np.uint32), np.arange(0, len(plane), _RANK_WORDS))
+            planes.append(plane)
+            counts.append(np.append(0, per_group.cumsum()).astype(np.uint32))
             rest = ids[~ones]
             zeros.append(len(rest))
             ids = np.concatenate([rest, ids[ones]])
-        return cls(len(ids), planes, zeros)
+        return cls(len(ids), planes, zeros, counts)
 
     def decode(self) -> np.ndarray:
         """All ids in order: the planes are undone from the lowest to the highest."""
@@ -74,12 +75,9 @@ class WaveletMatrix:
     def _ones(self, level: int, position: int) -> int:
         """Set bits of a plane before ``position``."""
         plane = self.planes[level]
-        if level not in self._counts:
-            per_group = np.add.reduceat(np.bitwise_count(plane).astype(np.int64), np.arange(0, len(plane), _RANK_WORDS))
-            self._counts[level] = np.append(0, per_group.cumsum())
         word, bit = divmod(position, 64)
         group = word // _RANK_WORDS
-        count = int(self._counts[level][group]) + int(np.bitwise_count(plane[group * _RANK_WORDS:word]).sum())
+        count = int(self.ones[level][group]) + int(np.bitwise_count(plane[group * _RANK_WORDS:word]).sum())
         return count + (int(plane[word]) & ((1 << bit) - 1)).bit_count() if bit else count
 
     def __getitem__(self, position: int) -> int:
@@ -110,15 +108,24 @@ class WaveletMatrix:
         begin, end = self._range_of(token, end)
         return end - begin
 
-    def select(self, token: int, number: int) -> int:
-        """The position of occurrence ``number`` of ``token``, from 0 on; -1 if there are fewer."""
-        if number < 0 or number >= self.rank(token, self.size):
-            return -1
-        low, high = 0, self.size - 1
-        while low < high:
-            middle = (low + high) // 2
-            low, high = (low, middle) if self.rank(token, middle + 1) > number else (middle + 1, high)
-        return low
+    def _places_of_bits(self, level: int, bit: int, numbers: np.ndarray) -> np.ndarray:
+        """Where the set or clear bits of a plane with these ascending numbers are."""
+        before = self.ones[level].astype(np.int64)
+        if not bit:
+            before = np.arange(len(before)) * (64 * _RANK_WORDS) - before
+        first = np.searchsorted(before, numbers[0], "right") - 1
+        last = np.searchsorted(before, numbers[-1], "right")
+        words = self.planes[level][first * _RANK_WORDS:last * _RANK_WORDS]
+        places = np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little") == bit)
+        return places[numbers - before[first]] + first * (64 * _RANK_WORDS)
+
+    def select(self, token: int, numbers: slice = slice(None)) -> np.ndarray:
+        """The positions of the occurrences of ``token``, or of those with the given numbers."""
+        at = np.arange(*self._range_of(token, self.size))[numbers]
+        for level in reversed(range(len(self.planes) if len(at) else 0)):
+            bit = token >> (len(self.planes) - 1 - level) & 1
+            at = self._places_of_bits(level, bit, at - self.zeros[level] if bit else at)
+        return at
 
 
 class PieceEncoder:
@@ -195,12 +202,12 @@ def _matrix_row(shard: int, matrix: int, doc_ids: list[int | None], tokens: list
     return {"shard": shard, "matrix": matrix, "n_tokens": len(ids),
             "doc_ids": np.array([-(2**63) if d is None else d for d in doc_ids], np.int64).tobytes(),
             "doc_tokens": np.array([len(t) // 4 for t in tokens], np.int64).tobytes(),
-            "planes": [p.tobytes() for p in built.planes], "zeros": built.zeros}
+            "planes": [p.tobytes() for p in built.planes], "zeros": built.zeros, "ones": [c.tobytes() for c in built.ones]}
 
 
 _ARROW_FILE = pa.schema([("shard", pa.int32()), ("matrix", pa.int32()), ("n_tokens", pa.int64()),
                          ("doc_ids", pa.binary()), ("doc_tokens", pa.binary()), ("planes", pa.list_(pa.binary())),
-                         ("zeros", pa.list_(pa.int64()))])
+                         ("zeros", pa.list_(pa.int64())), ("ones", pa.list_(pa.binary()))])
 
 
 def _encode_partition(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -242,10 +249,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         "compression", "zstd").parquet(path)
 
 
+def _matrix(row: dict) -> WaveletMatrix:
+    return WaveletMatrix(row["n_tokens"], [np.frombuffer(p, np.uint64) for p in row["planes"]], row["zeros"],
+                         [np.frombuffer(c, np.uint32) for c in row.get("ones", ())])
+
+
 def _decode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            ids = WaveletMatrix(row["n_tokens"], [np.frombuffer(p, np.uint64) for p in row["planes"]], row["zeros"]).decode()
+            ids = _matrix(row).decode()
             counts = np.frombuffer(row["doc_tokens"], np.int64)
             doc_ids = np.frombuffer(row["doc_ids"], np.int64)
             ends = counts.cumsum()
@@ -259,6 +271,12 @@ def _decode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ], ["doc_id", "start", "n_tokens", "ids"])
 
 
+def _offsets(files: DataFrame) -> DataFrame:
+    """One narrow row per matrix: ``first`` counts the ids of all matrices before it."""
+    before = Window.orderBy("shard", "matrix").rowsBetween(Window.unboundedPreceding, -1)
+    return files.select("shard", "matrix", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("first"))
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Read the documents back: ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
 
@@ -267,8 +285,65 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     ship_package(spark)
     files = spark.read.schema(_FILE_SCHEMA).parquet(path)
-    # One narrow row per matrix.
-    before = Window.orderBy("shard", "matrix").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("shard", "matrix", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("first"))
-    return files.join(offsets, ["shard", "matrix"]).mapInArrow(
+    return files.drop("ones").join(_offsets(files), ["shard", "matrix"]).mapInArrow(
         _decode_rows, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def count_tokens(spark: SparkSession, path: str, tokens: Sequence[int]) -> DataFrame:
+    """How often each of a few ``tokens`` occurs in all files: ``token`` and ``n``, 0 included."""
+    ship_package(spark)
+    asked = sorted(set(tokens))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                matrix = _matrix(row)
+                yield pa.RecordBatch.from_pydict({"token": asked, "n": [matrix.rank(t, matrix.size) for t in asked]})
+
+    files = spark.read.schema(_FILE_SCHEMA).parquet(path).drop("doc_ids", "doc_tokens")
+    none = spark.createDataFrame([(t, 0) for t in asked], "token long, n long")
+    return files.mapInArrow(count, "token long, n long").unionByName(none).groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """All occurrences of ``token``: ``doc_id`` and ``position``, counted from 0 in the document."""
+    ship_package(spark)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                at = _matrix(row).select(token)
+                counts = np.frombuffer(row["doc_tokens"], np.int64)
+                ends = counts.cumsum()
+                doc = np.searchsorted(ends, at, "right")
+                doc_ids = np.frombuffer(row["doc_ids"], np.int64)[doc]
+                yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64(), mask=doc_ids == -(2**63)),
+                                                  pa.array(at - (ends - counts)[doc])], ["doc_id", "position"])
+
+    return spark.read.schema(_FILE_SCHEMA).parquet(path).mapInArrow(find, "doc_id long, position long")
+
+
+def tokens_at(spark: SparkSession, path: str, positions: Sequence[int]) -> DataFrame:
+    """The ids at a few ``positions``, counted from 0 over all files: ``position`` and ``token``.
+
+    Only the files that hold a position are opened; positions behind the last id give no row.
+    """
+    ship_package(spark)
+    files = spark.read.schema(_FILE_SCHEMA).parquet(path).drop("doc_ids", "doc_tokens")
+    asked = spark.createDataFrame([(p,) for p in set(positions)], "position long")
+    spans = _offsets(files).join(files.select("shard", "matrix", "n_tokens"), ["shard", "matrix"])
+    inside = F.col("position").between(F.col("first"), F.col("first") + F.col("n_tokens") - 1)
+    places = spans.join(F.broadcast(asked), inside).groupBy("shard", "matrix", "first").agg(
+        F.collect_list("position").alias("positions")).collect()  # at most one row per position asked for
+
+    def get(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = {(p["shard"], p["matrix"]): p for p in found}
+        for batch in batches:
+            for row in batch.to_pylist():
+                if place := wanted.get((row["shard"], row["matrix"])):
+                    matrix = _matrix(row)
+                    yield pa.RecordBatch.from_pydict({"position": place["positions"], "token": [
+                        matrix[p - place["first"]] for p in place["positions"]]})
+
+    found = [p.asDict() for p in places]
+    return files.where(F.col("shard").isin([p["shard"] for p in found])).mapInArrow(get, "position long, token long")

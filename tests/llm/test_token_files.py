@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from rulewatch.llm.token_files import PieceEncoder, WaveletMatrix, read_token_files, write_token_files
+from rulewatch.llm.token_files import (PieceEncoder, WaveletMatrix, count_tokens, find_token, read_token_files,
+                                       tokens_at, write_token_files)
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,10 @@ def test_matrix_searches():
     for position in (0, 1, 63, 64, 511, 512, 4999):
         assert matrix[position] == ids[position]
         assert matrix.rank(1, position) == (ids[:position] == 1).sum()
-    assert [matrix.select(2, k) for k in (0, 5, 10**6)] == [*np.flatnonzero(ids == 2)[[0, 5]], -1]
+    for token in [*range(40), *ids[-50:].tolist(), 59_999, 2**20]:
+        assert matrix.select(token).tolist() == np.flatnonzero(ids == token).tolist()
+    assert matrix.select(2, slice(5, 6)).tolist() == np.flatnonzero(ids == 2)[5:6].tolist()
+    assert matrix.select(2, slice(10**6, None)).tolist() == []
     assert matrix.rank(2**20, 5000) == 0
     assert WaveletMatrix.build(ids[:0]).decode().tolist() == []
 
@@ -59,9 +63,30 @@ def test_round_trip(spark, tokenizer_file, scratch_dir):
         start += len(ids)
 
 
+def test_searches_in_written_files(spark, tokenizer_file, scratch_dir):
+    rows = [*enumerate(made_texts()[:150]), (None, "word word")]
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch_dir}/files", tokenizer_file,
+                      shard_text=2000)
+    plain = [(r.doc_id, np.frombuffer(r.ids, np.uint32).tolist())
+             for r in read_token_files(spark, f"{scratch_dir}/files").orderBy("start").collect()]
+    ids = [i for _, doc in plain for i in doc]
+    word = plain[0][1][0]
+    tokens = [2, word, ids[77], 49_999, 10**6]
+    counted = count_tokens(spark, f"{scratch_dir}/files", tokens).collect()
+    assert {r.token: r.n for r in counted} == {t: ids.count(t) for t in tokens}
+    for token in (2, word, 10**6):
+        found = [(r.doc_id, r.position) for r in find_token(spark, f"{scratch_dir}/files", token).collect()]
+        assert sorted(found, key=str) == sorted(((d, k) for d, doc in plain for k, i in enumerate(doc) if i == token), key=str)
+    asked = [0, 1, len(ids) // 2, len(ids) - 1, len(ids)]
+    got = {r.position: r.token for r in tokens_at(spark, f"{scratch_dir}/files", asked).collect()}
+    assert got == {p: ids[p] for p in asked[:-1]}
+
+
 def test_null_ids_and_empty_table(spark, tokenizer_file, scratch_dir):
     docs = spark.createDataFrame([(None, "a"), (1, "b"), (None, None)], "doc_id long, text string")
     write_token_files(docs, f"{scratch_dir}/nulls", tokenizer_file)
     assert [r.doc_id for r in read_token_files(spark, f"{scratch_dir}/nulls").orderBy("start").collect()] == [None, None, 1]
     write_token_files(docs.where("false"), f"{scratch_dir}/none", tokenizer_file)
     assert read_token_files(spark, f"{scratch_dir}/none").collect() == []
+    assert [r.n for r in count_tokens(spark, f"{scratch_dir}/none", [2]).collect()] == [0]
+    assert tokens_at(spark, f"{scratch_dir}/none", [0]).collect() == find_token(spark, f"{scratch_dir}/none", 2).collect() == []
