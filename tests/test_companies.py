@@ -199,3 +199,11 @@ def test_aggregates_do_not_build_document_company_rows(spark, sf001):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         joined_above = [line for line in plan.splitlines() if "Join" in line and "document_number" in line]
         assert not joined_above, plan
+
+
+def test_large_months_are_dealt_over_more_tasks(spark, sf01, monkeypatch):
+    monkeypatch.setattr(C, "PAIRS_PER_TASK", 500)
+    ci = L.CompanyInputs(spark, sf01)
+    filings = ci.related_filings()
+    assert filings.rdd.getNumPartitions() > 8 * 4
+    assert Counter(filings.collect()) == Counter(C.related_filings(ci.exposure(), ci.reports).collect())
