@@ -207,3 +207,8 @@ def test_large_months_are_dealt_over_more_tasks(spark, sf01, monkeypatch):
     filings = ci.related_filings()
     assert filings.rdd.getNumPartitions() > 8 * 4
     assert Counter(filings.collect()) == Counter(C.related_filings(ci.exposure(), ci.reports).collect())
+    keys = ["document_number", "cik", "filed_date"]
+    monkeypatch.setattr(C, "PAIRS_PER_TASK", 10)
+    repeated = C.filing_key_violations(ci.docs, ci.members, ci.reports)
+    assert repeated.rdd.getNumPartitions() > 8
+    assert Counter(repeated.collect()) == Counter(C.key_violations(filings, keys).collect())
