@@ -7,11 +7,14 @@ remaining output columns, with NULLs last, so every listing has a total order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulewatch.operators.companies import WINDOW_MONTHS
+from rulewatch.operators.companies import WINDOW_MONTHS, company_exposure
 from rulewatch.operators.ranking import asc, desc, number_rows, top_k, top_k_per_group
+from rulewatch.session import write_parallelism
 
 LIST_COLUMNS = [
     "document_number", "title", "document_type", "primary_agency", "publication_date", "regulatory_category",
@@ -153,6 +156,52 @@ def company_documents(exposure: DataFrame) -> DataFrame:
     return numbered.select("primary_ticker", "position", *cols[1:])
 
 
+# Documents that are counted one after the other in a task.
+COUNTED_TOGETHER = 50_000
+
+
+def _count_documents_before(docs: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Add ``_before0``, ``_before1``, ...: how many documents of each category are listed before this one."""
+    order = [desc("publication_date"), asc("document_number"), asc("title"), asc("regulatory_category")]
+    numbered = number_rows(docs.where(F.col("regulatory_category").isin(list(categories))), [], order, "_n").withColumn(
+        "_block", F.floor(F.col("_n") / COUNTED_TOGETHER))
+    of_category = [(F.col("regulatory_category") == c).cast("bigint") for c in categories]
+    in_block = Window.partitionBy("_block").orderBy("_n").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block: few enough for a window over all of them.
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = numbered.groupBy("_block").agg(*[F.sum(one).alias(f"_sum{i}") for i, one in enumerate(of_category)]).select(
+        "_block", *[F.coalesce(F.sum(f"_sum{i}").over(earlier), F.lit(0)).alias(f"_sum{i}") for i in range(len(categories))])
+    counted = numbered.select("*", *[F.coalesce(F.sum(one).over(in_block), F.lit(0)).alias(f"_in_block{i}")
+                                     for i, one in enumerate(of_category)])
+    return counted.join(F.broadcast(blocks), "_block").select(
+        *docs.columns, *[(F.col(f"_sum{i}") + F.col(f"_in_block{i}")).alias(f"_before{i}") for i in range(len(categories))])
+
+
+def company_documents_by_category(docs: DataFrame, member_rows: DataFrame) -> DataFrame:
+    """``company_documents`` without sorting exposure; ``docs`` has one row per document.
+
+    A ticker lists all documents of its categories. So a row's position follows from the number of
+    documents of each category before its own, times the rows that the ticker has in that
+    category. Only documents are sorted, and exposure rows are never moved.
+    """
+    spark = docs.sparkSession
+    categories = [r[0] for r in member_rows.select("regulatory_category").distinct().collect()]  # at most ten
+    before = _count_documents_before(docs.select("document_number", "title", "regulatory_category", "publication_date"),
+                                     categories)
+    held = member_rows.groupBy("primary_ticker").agg(*[
+        F.count_if(F.col("regulatory_category") == c).alias(f"_held{i}") for i, c in enumerate(categories)])
+    in_category = Window.partitionBy("primary_ticker", "regulatory_category").orderBy(asc("sec_industry_group"))
+    members = member_rows.withColumn("_nth", F.row_number().over(in_category)).join(held, "primary_ticker")
+    # The explicit count keeps the few documents spread out: each becomes a row per company.
+    rows = company_exposure(before.repartition(write_parallelism(spark), "document_number"), members, keep=[
+        "_nth", *[f"{c}{i}" for i in range(len(categories)) for c in ("_before", "_held")]])
+    position = F.col("_nth").cast("bigint")
+    for i in range(len(categories)):
+        position = position + F.col(f"_before{i}") * F.col(f"_held{i}")
+    return rows.select("primary_ticker", position.alias("position"), "document_number", "regulation_title",
+                       "regulatory_category", "publication_date", "sec_industry_group")
+
+
 def company_filings(filings: DataFrame, k: int = 50) -> DataFrame:
     """For every ticker, its ``k`` latest related filings with the document they relate to."""
     order = [desc("filed_date"), asc("document_number"), asc("regulation_title"), asc("form_type"),

@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rulewatch.operators import companies as C
 from rulewatch.operators import reports as R
 from rulewatch.operators.ranking import asc, desc, number_rows, top_k_per_group
 from rulewatch.plans import layers as L
@@ -101,3 +102,21 @@ def test_company_reports_counts(spark, sf01):
     assert Counter(short.collect()) == Counter(R.company_filings(filings).select(*ordered).collect())
     capped = R.company_filings(filings).groupBy("primary_ticker").agg(F.max("position").alias("m")).collect()
     assert all(r.m == min(50, fil_counts[r.primary_ticker]) for r in capped)
+
+
+def test_company_documents_are_numbered_without_moving_exposure(spark, monkeypatch):
+    monkeypatch.setattr(R, "COUNTED_TOGETHER", 3)
+    categories = ["Energy", "Health", "Finance", None]
+    docs = spark.createDataFrame(
+        [(f"2024-{i:05d}", f"t{i % 3}", categories[i % 4], dt.date(2024, 1, 1 + i % 5) if i % 7 else None) for i in range(40)],
+        "document_number string, title string, regulatory_category string, publication_date date")
+    # Ticker A is shared by two companies and listed in three groups of two categories, once twice.
+    members = spark.createDataFrame(
+        [("Energy", "Oil", "1", "A"), ("Energy", "Gas", "1", "A"), ("Health", "Labs", "2", "A"), ("Health", "Labs", "2", "A"),
+         ("Health", "Labs", "3", "B"), ("Finance", "Banks", "4", "C")],
+        "regulatory_category string, sec_industry_group string, company_id string, primary_ticker string").selectExpr(
+        "*", "'n' as company_name", "'XNAS' as primary_exchange_code", "'0000000001' as cik")
+    direct = R.company_documents(C.company_exposure(docs, members))
+    short = R.company_documents_by_category(docs, members)
+    assert short.dtypes == direct.dtypes
+    assert Counter(short.collect()) == Counter(direct.collect())
