@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
-from conftest import landed
+from landing_rows import landed
 from pyspark.sql import functions as F
 
 from rulewatch.operators import documents as D

@@ -17,7 +17,7 @@ from rulewatch.plans import jobs
 from rulewatch.plans import layers as L
 from rulewatch.streaming import incremental as ST
 
-from conftest import landed
+from landing_rows import landed
 
 TOKEN = re.compile(r"[^\W_]+")
 
