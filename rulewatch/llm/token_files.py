@@ -11,8 +11,11 @@ matrix over whole documents.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -128,6 +131,20 @@ class WaveletMatrix:
         return at
 
 
+# A Latin word and the ASCII signs behind it. An apostrophe can join letters, so it is not among these.
+_SIGNS = string.punctuation.replace("'", "")
+_PLAIN_WORD = re.compile(f"[A-Za-zÀ-ÖØ-öø-ÿ]+[{re.escape(_SIGNS)}]*")
+
+
+def _byte_letters() -> str:
+    """The characters by which byte-level tokenizers write the 256 bytes, except for the line break."""
+    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    letters = [chr(byte if byte in own else next(others)) for byte in range(256)]
+    letters[ord("\n")] = "\n"
+    return "".join(letters)
+
+
 class PieceEncoder:
     """Encode texts with a ``tokenizers`` file, each distinct piece once.
 
@@ -135,14 +152,26 @@ class PieceEncoder:
     comes after, so texts are cut there and the ids of their pieces joined. Texts with other
     white space at a cut, or with strings that stand for special tokens, are encoded in one
     go, as are all texts if the tokenizer splits differently.
+
+    Most new pieces are plain words, perhaps with signs behind them. The tokenizer would cut them
+    there too, so these words go to its model already cut, which takes a third of the time.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
+        self.byte_letters = _byte_letters()
+        space = self.byte_letters[ord(" ")]
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.begins_word[[number for token, number in vocabulary.items() if token[0:1] == space]] = True
+        self.signs = {"": b""}
         parts = json.loads(definition)
+        self.knows_words = parts["model"].get("type") == "BPE" and space in vocabulary
         split = parts["pre_tokenizer"] or {}
         self.special = [token["content"] for token in parts["added_tokens"]]
         self.line_break = self._ids("\n")
@@ -153,7 +182,7 @@ class PieceEncoder:
         self.known: dict[str, bytes | None] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, pieces: list[str], words: list[str], before: bytes = b"") -> None:
         """Encode ``words`` as lines of one text and note the ids of each."""
@@ -164,6 +193,22 @@ class PieceEncoder:
             self.known.update(zip(pieces, [before + data[a:b] for a, b in zip(
                 [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(data)])], strict=True))
 
+    def _learn_words(self, pieces: set[str]) -> set[str]:
+        """Note the ids of the plain words among ``pieces``, each after a space; returns the other pieces."""
+        plain = list(filter(_PLAIN_WORD.fullmatch, pieces))
+        if plain:
+            words = [piece.rstrip(_SIGNS) for piece in plain]
+            signs = [piece[len(word):] for piece, word in zip(plain, words)]
+            for new in set(signs).difference(self.signs):
+                self.signs[new] = self._ids(new).tobytes()
+            written = codecs.charmap_decode((" " + "\n ".join(words)).encode(), "strict", self.byte_letters)[0]
+            ids = np.array(self.words.encode_batch_fast([written], add_special_tokens=False)[0].ids, np.uint32)
+            cuts = (np.flatnonzero(self.begins_word[ids]) * 4).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(plain, [data[a:b] + self.signs[after] for after, a, b in zip(
+                signs, cuts, [*cuts[1:], len(data)], strict=True)]))
+        return pieces.difference(plain)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers."""
         if not self.in_pieces:
@@ -171,13 +216,18 @@ class PieceEncoder:
         known = self.known
         if len(known) > KNOWN_PIECES:
             known.clear()
+            self.signs = {"": b""}
         pieces = [(" " + text.replace("\n", " \n")).split(" ")[1:] for text in texts]
         for p in pieces:
             p[0] = " " + p[0]
         new = set().union(*pieces).difference(known)
+        special = {x for token in self.special for x in new if token in x}
+        new -= special
+        if self.knows_words:
+            new = self._learn_words(new)
         whole = {x for x in new if not x.strip() or x[-1].isspace() or x[1:2].isspace() or x[0] not in " \n" and (
-            x[0].isspace()) or any(token in x for token in self.special)}
-        known.update(dict.fromkeys(whole))
+            x[0].isspace())}
+        known.update(dict.fromkeys(whole | special))
         inner, first, line = [], [], []
         for x in new - whole:
             (first if x[0] == " " else line if x[0] == "\n" else inner).append(x)

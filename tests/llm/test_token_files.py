@@ -33,6 +33,18 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer_file):
         e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_plain_words_are_not_cut_again(tokenizer_file, monkeypatch):
+    words = ["rule", "Verkehr,", "Übermaß.", "naïveté!?", "don't", "x_y", "word_%%", "a", "ÿ;", "ab12"]
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = PieceEncoder(file.read())
+    cut, ids_of = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: cut.append(text) or ids_of(text))
+    text = " ".join(["start", *words, *words])
+    assert np.frombuffer(encoder.encode([text])[0], np.uint32).tolist() == encoder.tokenizer.encode(text).ids
+    sent = " ".join(cut)
+    assert not [w for w in ("rule", "Verkehr", "Übermaß", "naïveté", "ÿ") if w in sent]
+
+
 def test_matrix_searches():
     ids = np.random.default_rng(1).zipf(1.3, 5000).clip(0, 60000).astype(np.uint32)
     matrix = WaveletMatrix.build(ids)
