@@ -135,3 +135,20 @@ def test_statistics_answers_count_what_was_asked(spark):
         7: {(None, None, 0, 0, ("Notice", "labor"))},
         8: {(None, None, 4, 2, ("finance", "healthcare"))},
     }
+
+
+def test_alerts_of_a_document_are_put_together_where_it_is_matched(spark):
+    silver = spark.createDataFrame(
+        [(f"d{i}", dt.datetime(2025, 1, 1 + i % 3), "A", "Rule", "other", None, "environmental rule " + "tax" * (i == 7))
+         for i in range(20)], "document_number string, _ingested_at timestamp_ntz, agency_name string, regulation_type string, "
+        "primary_topic string, publication_date date, abstract string")
+    searches = spark.createDataFrame(
+        [(1, "Environmental tax", dt.datetime(2024, 1, 1)), (2, "environmental", dt.datetime(2025, 1, 2)),
+         (3, "environmental unheard", dt.datetime(2024, 1, 1))], "request_id long, query_text string, requested_at timestamp_ntz")
+    for name, kind in (("agency_name", "string"), ("regulation_type", "string"), ("primary_topic", "string"),
+                       ("date_from", "date"), ("date_to", "date")):
+        searches = searches.withColumn(name, F.lit(None).cast(kind))
+    alerts = TR.search_alerts(silver, searches)
+    assert sorted((r.request_id, r.document_number) for r in alerts.collect()) == sorted(
+        [(1, "d7")] + [(2, f"d{i}") for i in range(20) if i % 3])
+    assert "hashpartitioning(request_id" not in alerts._jdf.queryExecution().executedPlan().toString()
