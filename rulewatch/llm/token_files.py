@@ -21,18 +21,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulewatch.llm import key_exchange
+from rulewatch.llm.word_arrays import text_slices
 from rulewatch.session import ship_package
 
 END_ID = 2
 # Tokens after which a matrix is closed; a longer document still gets one of its own.
 MATRIX_TOKENS = 2 << 20
-# Distinct text pieces whose ids a worker keeps at hand.
-KNOWN_PIECES = 200_000
+# Distinct text pieces whose ids a worker keeps at hand for the next texts, about a million words.
+KNOWN_BYTES = 24 << 20
+# Text whose distinct pieces are encoded once, and text of such pieces that goes to the tokenizer at a time.
+COLUMN_BYTES = 8 << 20
+PIECES_BYTES = 256 << 10
 
 _FILE_SCHEMA = ("shard int, matrix int, n_tokens long, doc_ids binary, doc_tokens binary, "
                 "planes array<binary>, zeros array<long>, ones array<binary>")
@@ -58,9 +63,9 @@ class WaveletMatrix:
             per_group = np.add.reduceat(np.bitwise_count(plane).astype(np.uint32), np.arange(0, len(plane), _RANK_WORDS))
             planes.append(plane)
             counts.append(np.append(0, per_group.cumsum()).astype(np.uint32))
-            rest = ids[~ones]
+            rest = ids.compress(~ones)
             zeros.append(len(rest))
-            ids = np.concatenate([rest, ids[ones]])
+            ids = np.concatenate([rest, ids.compress(ones)])
         return cls(len(ids), planes, zeros, counts)
 
     def decode(self) -> np.ndarray:
@@ -131,30 +136,42 @@ class WaveletMatrix:
         return at
 
 
-# A Latin word and the ASCII signs behind it. An apostrophe can join letters, so it is not among these.
-_SIGNS = string.punctuation.replace("'", "")
-_PLAIN_WORD = re.compile(f"[A-Za-zÀ-ÖØ-öø-ÿ]+[{re.escape(_SIGNS)}]*")
+# A Latin word and the ASCII signs behind it, perhaps on a new line. An apostrophe can join letters, so it is
+# not among these.
+_SIGNS = re.escape(string.punctuation.replace("'", ""))
+_PLAIN_WORD = f"^\n?[A-Za-zÀ-ÖØ-öø-ÿ]+[{_SIGNS}]*$"
+_WORDS_A_LINE = 32  # plain words that the model gets at once
 
 
 def _byte_letters() -> str:
-    """The characters by which byte-level tokenizers write the 256 bytes, except for the line break."""
+    """The characters by which byte-level tokenizers write the 256 bytes, except for the zero byte."""
     own = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
     letters = [chr(byte if byte in own else next(others)) for byte in range(256)]
-    letters[ord("\n")] = "\n"
+    letters[0] = "\0"
     return "".join(letters)
 
 
+def _joined(ids: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The spans ``ids[first:first + sizes]`` in a row."""
+    ends = sizes.cumsum()
+    places = np.repeat(first - ends + sizes, sizes)
+    places += np.arange(ends[-1])
+    return ids[places]
+
+
 class PieceEncoder:
-    """Encode texts with a ``tokenizers`` file, each distinct piece once.
+    """Encode texts with a ``tokenizers`` file, each distinct piece of a column once.
 
     A byte-level tokenizer never joins what lies before a single space or line break to what
-    comes after, so texts are cut there and the ids of their pieces joined. Texts with other
-    white space at a cut, or with strings that stand for special tokens, are encoded in one
-    go, as are all texts if the tokenizer splits differently.
-
-    Most new pieces are plain words, perhaps with signs behind them. The tokenizer would cut them
-    there too, so these words go to its model already cut, which takes a third of the time.
+    comes after, so texts are cut there and the ids of their pieces joined. Texts with more
+    than two white-space characters in a row, with others than these two at a cut, or with strings
+    that stand for special tokens, are encoded in one go, as are all texts if the tokenizer
+    splits differently.
+
+    Most pieces are plain words, perhaps with signs behind them. If no merge of the tokenizer's
+    model reaches over the places where they would be cut, the model gets many such words at once,
+    without cutting them first.
     """
 
     def __init__(self, definition: str) -> None:
@@ -162,97 +179,149 @@ class PieceEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words = Tokenizer(self.tokenizer.model)
-        self.words.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
-        self.byte_letters = _byte_letters()
-        space = self.byte_letters[ord(" ")]
-        vocabulary = self.tokenizer.get_vocab()
-        self.begins_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self.begins_word[[number for token, number in vocabulary.items() if token[0:1] == space]] = True
-        self.signs = {"": b""}
         parts = json.loads(definition)
-        self.knows_words = parts["model"].get("type") == "BPE" and space in vocabulary
         split = parts["pre_tokenizer"] or {}
         self.special = [token["content"] for token in parts["added_tokens"]]
-        self.line_break = self._ids("\n")
+        self.line_break, self.space = self._ids("\n"), self._ids(" ")
         self.in_pieces = (parts["normalizer"] is None and split.get("type") == "ByteLevel" and split.get(
             "use_regex", True) and not split["add_prefix_space"] and len(self.line_break) == 1)
-        # By piece: the first one of a text begins with a space, one after a line break with it.
-        # None marks pieces whose texts have to be encoded in one go.
-        self.known: dict[str, bytes | None] = {}
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\0")
+        self.byte_letters = _byte_letters()
+        vocabulary = self.tokenizer.get_vocab()
+        space, line = self.byte_letters[ord(" ")], self.byte_letters[ord("\n")]
+        self.begins_piece = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.begins_piece[[number for token, number in vocabulary.items() if token[0:1] in (space, line)]] = True
+        # Pieces whose ids are known, at first an empty line and nothing between two spaces. Those of piece k are
+        # ``ids[first[k]:first[k] + sizes[k]]``; the size is -1 if its texts have to be encoded in one go.
+        self.known = pa.array(["\n", ""], pa.large_string())
+        self.ids = np.append(self.line_break, self.space)
+        self.first, self.sizes = np.array([0, 1]), np.array([1, len(self.space)])
+        self.knows_words = {space, line} <= vocabulary.keys() and self._merges_words_alone(parts["model"], space, line)
+
+    def _merges_words_alone(self, model: dict, space: str, line: str) -> bool:
+        """Whether the model gives plain words in a row the ids that it gives each part of them alone."""
+        changed = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        if model.get("type") != "BPE" or any(map(model.get, changed)):
+            return False
+        second = re.escape(self.byte_letters[0x80:0xC0])  # of the two bytes of a letter that is not ASCII
+        letter = f"(?:[A-Za-z]|(?:^|{self.byte_letters[0xC3]})[{second}])"
+        over = re.compile(f"{letter}[{_SIGNS}{space}{line}]|[{_SIGNS}][{space}{line}]|{line}[A-Za-z{self.byte_letters[0xC3]}]")
+        merged = (pair.replace(" ", "") if isinstance(pair, str) else "".join(pair) for pair in model["merges"])
+        return not any(map(over.search, merged))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _learn(self, pieces: list[str], words: list[str], before: bytes = b"") -> None:
-        """Encode ``words`` as lines of one text and note the ids of each."""
-        if pieces:
-            ids = self._ids("\n".join(words))
-            cuts = np.flatnonzero(ids == self.line_break[0]) * 4
-            data = ids.tobytes()
-            self.known.update(zip(pieces, [before + data[a:b] for a, b in zip(
-                [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(data)])], strict=True))
-
-    def _learn_words(self, pieces: set[str]) -> set[str]:
-        """Note the ids of the plain words among ``pieces``, each after a space; returns the other pieces."""
-        plain = list(filter(_PLAIN_WORD.fullmatch, pieces))
-        if plain:
-            words = [piece.rstrip(_SIGNS) for piece in plain]
-            signs = [piece[len(word):] for piece, word in zip(plain, words)]
-            for new in set(signs).difference(self.signs):
-                self.signs[new] = self._ids(new).tobytes()
-            written = codecs.charmap_decode((" " + "\n ".join(words)).encode(), "strict", self.byte_letters)[0]
-            ids = np.array(self.words.encode_batch_fast([written], add_special_tokens=False)[0].ids, np.uint32)
-            cuts = (np.flatnonzero(self.begins_word[ids]) * 4).tolist()
-            data = ids.tobytes()
-            self.known.update(zip(plain, [data[a:b] + self.signs[after] for after, a, b in zip(
-                signs, cuts, [*cuts[1:], len(data)], strict=True)]))
-        return pieces.difference(plain)
+    def _ids_of_words(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain words and where each word begins; those not on a new line follow a space."""
+        cuts = pa.array([*range(0, len(pieces), _WORDS_A_LINE), len(pieces)], pa.int64())
+        lines = pc.binary_join(pa.LargeListArray.from_arrays(cuts, pieces), pa.scalar(" ", pa.large_string()))
+        text = " " + "\0 ".join(lines.to_pylist())
+        written = codecs.charmap_decode(text.replace(" \n", "\n").encode(), "strict", self.byte_letters)[0]
+        ids = np.array(self.words.encode_batch_fast([written], add_special_tokens=False)[0].ids, np.uint32)
+        return ids, np.flatnonzero(self.begins_piece[ids])
+
+    def _ids_of_others(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for other pieces, each encoded as a line of one text."""
+        on_line = pc.starts_with(pieces, "\n").to_numpy(zero_copy_only=False)
+        ids = self._ids("".join([piece if line else f"\n {piece}" for piece, line in zip(pieces.to_pylist(), on_line)]))
+        begins = np.flatnonzero(ids == self.line_break[0])
+        kept = np.ones(len(ids), bool)
+        kept[begins[~on_line]] = False
+        return ids[kept], begins - (~on_line).cumsum() + ~on_line
+
+    def _learn(self, pieces: pa.Array) -> None:
+        """Add distinct new pieces to the known ones."""
+        plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self.knows_words
+        first, sizes = np.zeros((2, len(pieces)), np.int64)
+        others = np.flatnonzero(~plain)
+        bare = [piece.removeprefix("\n") for piece in pieces.take(pa.array(others)).to_pylist()]
+        sizes[others[[not piece or piece[0].isspace() or piece[-1].isspace() for piece in bare]]] = -1
+        found, at = [self.ids], len(self.ids)
+        for places, encode in ((np.flatnonzero(plain), self._ids_of_words),
+                               (others[sizes[others] == 0], self._ids_of_others)):
+            chosen = pa.RecordBatch.from_arrays([pieces.take(pa.array(places)), pa.array(places)], ["piece", "place"])
+            for part in text_slices(chosen, "piece", PIECES_BYTES):
+                ids, begins = encode(part.column("piece"))
+                place = part.column("place").to_numpy()
+                first[place] = at + begins
+                sizes[place] = np.diff(begins, append=len(ids))
+                found.append(ids)
+                at += len(ids)
+        self.known = pa.concat_arrays([self.known, pieces])
+        self.ids = np.concatenate(found)
+        self.first, self.sizes = np.append(self.first, first), np.append(self.sizes, sizes)
+
+    def _look_up(self, pieces: pa.Array) -> np.ndarray:
+        """The numbers of distinct pieces among the known ones."""
+        places = pc.index_in(pieces, self.known)
+        if self.known.nbytes > KNOWN_BYTES:  # go on with the blank pieces and those that these texts have
+            kept = np.union1d([0, 1], places.drop_null().to_numpy())
+            self.ids = _joined(self.ids, self.first[kept], self.sizes[kept].clip(0))
+            self.known, self.sizes = self.known.take(pa.array(kept)), self.sizes[kept]
+            self.first = self.sizes.clip(0).cumsum() - self.sizes.clip(0)
+            places = pc.index_in(pieces, self.known)
+        new = places.is_null()
+        places = pc.fill_null(places, 0).to_numpy().astype(np.int64)
+        if learned := pc.sum(new).as_py():
+            places[new.to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(learned)
+            self._learn(pieces.filter(new))
+        return places
+
+    def encode_column(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text followed by ``end_id``, and their number for each text.
+
+        A null counts as empty.
+        """
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        if not self.in_pieces or not len(texts):
+            ids = [np.append(self._ids(text), np.uint32(end_id)) for text in texts.to_pylist()]
+            return np.concatenate([np.zeros(0, np.uint32), *ids]), np.array([len(i) for i in ids], np.int64)
+        # Each text gets a line break in front, so that all pieces begin with one or follow a space.
+        line, nothing = pa.scalar("\n", pa.large_string()), pa.scalar("", pa.large_string())
+        lines = pc.binary_join_element_wise(line, pc.replace_substring(texts, "\n", " \n"), nothing)
+        cut = pc.split_pattern(lines, " ")
+        pieces = cut.flatten().dictionary_encode()
+        begin, which = cut.offsets.to_numpy()[:-1], pieces.indices.to_numpy()
+        which = self._look_up(pieces.dictionary)[which]
+        found, first, sizes, blank = self.ids, self.first[which], self.sizes[which], which < 2
+        in_one_go = sizes < 0
+        in_one_go[1:] |= blank[1:] & blank[:-1]
+        in_one_go[begin] = sizes[begin] < 0  # the piece before belongs to another text
+        in_one_go = np.logical_or.reduceat(in_one_go, begin)
+        for token in self.special:
+            in_one_go |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        if in_one_go.any():
+            sizes[np.repeat(in_one_go, np.diff(begin, append=len(which)))] = 0
+            whole = [np.append(self.line_break, self._ids(text)) for text in texts.filter(pa.array(in_one_go)).to_pylist()]
+            lengths = np.array([len(ids) for ids in whole])
+            first[begin[in_one_go]] = len(found) + lengths.cumsum() - lengths
+            sizes[begin[in_one_go]] = lengths
+            found = np.concatenate([found, *whole])
+        ids = _joined(found, first, sizes)
+        counts = np.add.reduceat(sizes, begin)
+        # The line break in front of each text makes room for the end id of the text before.
+        ids = np.append(ids[1:], ids[:1])
+        ids[counts.cumsum() - 1] = end_id
+        return ids, counts
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers."""
-        if not self.in_pieces:
-            return [self._ids(text).tobytes() for text in texts]
-        known = self.known
-        if len(known) > KNOWN_PIECES:
-            known.clear()
-            self.signs = {"": b""}
-        pieces = [(" " + text.replace("\n", " \n")).split(" ")[1:] for text in texts]
-        for p in pieces:
-            p[0] = " " + p[0]
-        new = set().union(*pieces).difference(known)
-        special = {x for token in self.special for x in new if token in x}
-        new -= special
-        if self.knows_words:
-            new = self._learn_words(new)
-        whole = {x for x in new if not x.strip() or x[-1].isspace() or x[1:2].isspace() or x[0] not in " \n" and (
-            x[0].isspace())}
-        known.update(dict.fromkeys(whole | special))
-        inner, first, line = [], [], []
-        for x in new - whole:
-            (first if x[0] == " " else line if x[0] == "\n" else inner).append(x)
-        self._learn(inner, [" " + x for x in inner])
-        self._learn(first, [x[1:] for x in first])
-        self._learn(line, [x[1:] for x in line], self.line_break.tobytes())
-        out = []
-        for text, p in zip(texts, pieces):
-            try:
-                out.append(b"".join(map(known.__getitem__, p)))
-            except TypeError:  # one of the pieces is None
-                out.append(self._ids(text).tobytes())
-        return out
+        ids, counts = self.encode_column(pa.array(texts, pa.large_string()), END_ID)
+        return [ids[end - n:end - 1].tobytes() for end, n in zip(counts.cumsum(), counts)]
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}  # one for each tokenizer that this worker has used
 
 
-def _matrix_row(shard: int, matrix: int, doc_ids: list[int | None], tokens: list[bytes]) -> dict:
-    ids = np.frombuffer(b"".join(tokens), np.uint32)
-    built = WaveletMatrix.build(ids.astype(np.uint16) if len(ids) and ids.max() < 1 << 16 else ids)
-    return {"shard": shard, "matrix": matrix, "n_tokens": len(ids),
-            "doc_ids": np.array([-(2**63) if d is None else d for d in doc_ids], np.int64).tobytes(),
-            "doc_tokens": np.array([len(t) // 4 for t in tokens], np.int64).tobytes(),
-            "planes": [p.tobytes() for p in built.planes], "zeros": built.zeros, "ones": [c.tobytes() for c in built.ones]}
+def _matrix_row(shard: int, matrix: int, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    doc_ids, counts, ids = map(np.concatenate, zip(*parts))
+    built = WaveletMatrix.build(ids.astype(np.uint16) if ids.max() < 1 << 16 else ids)
+    return pa.RecordBatch.from_pylist([{
+        "shard": shard, "matrix": matrix, "n_tokens": len(ids), "doc_ids": doc_ids.tobytes(),
+        "doc_tokens": counts.tobytes(), "planes": [p.tobytes() for p in built.planes], "zeros": built.zeros,
+        "ones": [c.tobytes() for c in built.ones]}], _ARROW_FILE)
 
 
 _ARROW_FILE = pa.schema([("shard", pa.int32()), ("matrix", pa.int32()), ("n_tokens", pa.int64()),
@@ -264,21 +333,22 @@ def _encode_partition(batches: Iterator[pa.RecordBatch], definition: str, end_id
     if definition not in _ENCODERS:
         _ENCODERS[definition] = PieceEncoder(definition)
     encoder = _ENCODERS[definition]
-    shard, matrix, doc_ids, tokens, size = TaskContext.get().partitionId(), 0, [], [], 0
-    end = np.array([end_id], np.uint32).tobytes()
+    shard, matrix, parts, size = TaskContext.get().partitionId(), 0, [], 0
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(
-                    [t or "" for t in part.column(1).to_pylist()])):
-                doc_ids.append(doc_id)
-                tokens.append(ids + end)
-                size += len(ids) // 4 + 1
-                if size >= MATRIX_TOKENS:
-                    yield pa.RecordBatch.from_pylist([_matrix_row(shard, matrix, doc_ids, tokens)], _ARROW_FILE)
-                    matrix, doc_ids, tokens, size = matrix + 1, [], [], 0
-    if doc_ids:
-        yield pa.RecordBatch.from_pylist([_matrix_row(shard, matrix, doc_ids, tokens)], _ARROW_FILE)
+        for part in text_slices(batch, "text", COLUMN_BYTES):
+            ids, counts = encoder.encode_column(part.column("text"), end_id)
+            doc_ids = pc.fill_null(part.column("id"), -(2**63)).to_numpy()
+            ends = counts.cumsum()
+            doc, token = 0, 0  # the first ones that are not in a matrix yet
+            while (last := int(np.searchsorted(ends, token + MATRIX_TOKENS - size))) < len(ends):
+                parts.append((doc_ids[doc:last + 1], counts[doc:last + 1], ids[token:ends[last]]))
+                yield _matrix_row(shard, matrix, parts)
+                doc, token, matrix, parts, size = last + 1, int(ends[last]), matrix + 1, [], 0
+            if doc < len(ends):
+                parts.append((doc_ids[doc:], counts[doc:], ids[token:]))
+                size += len(ids) - token
+    if parts:
+        yield _matrix_row(shard, matrix, parts)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, id_col: str = "doc_id",

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from rulewatch.llm import token_files
 from rulewatch.llm.token_files import (PieceEncoder, WaveletMatrix, count_tokens, find_token, read_token_files,
                                        tokens_at, write_token_files)
 
@@ -45,6 +46,28 @@ def test_plain_words_are_not_cut_again(tokenizer_file, monkeypatch):
     assert not [w for w in ("rule", "Verkehr", "Übermaß", "naïveté", "ÿ") if w in sent]
 
 
+def test_lines_are_encoded_in_pieces(tokenizer_file, monkeypatch):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = PieceEncoder(file.read())
+    cut, ids_of = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: cut.append(text) or ids_of(text))
+    texts = ["Rule one.\n\nNext  rule\nends here\n", " Rule", "\nRule", "", "Rule "]
+    assert [np.frombuffer(x, np.uint32).tolist() for x in encoder.encode(texts)] == [
+        encoder.tokenizer.encode(text).ids for text in texts]
+    assert cut == []
+
+
+def test_known_pieces_stay_bounded(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_BYTES", 2000)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = PieceEncoder(file.read())
+    for k in range(30):
+        texts = [*made_texts()[k * 10:k * 10 + 10], " ".join(f"rule {'abcdefghij'[k % 10]}{'xyz'[k // 10]}{c}" for c in "klmnopqrst")]
+        assert [np.frombuffer(x, np.uint32).tolist() for x in encoder.encode(texts)] == [
+            encoder.tokenizer.encode(text).ids for text in texts]
+        assert encoder.known.nbytes < 12_000
+
+
 def test_matrix_searches():
     ids = np.random.default_rng(1).zipf(1.3, 5000).clip(0, 60000).astype(np.uint32)
     matrix = WaveletMatrix.build(ids)
