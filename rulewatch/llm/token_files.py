@@ -141,6 +141,7 @@ class WaveletMatrix:
 _SIGNS = re.escape(string.punctuation.replace("'", ""))
 _PLAIN_WORD = f"^\n?[A-Za-zÀ-ÖØ-öø-ÿ]+[{_SIGNS}]*$"
 _WORDS_A_LINE = 32  # plain words that the model gets at once
+_SPANS = 1 << 16  # spans of ids that are joined at a time
 
 
 def _byte_letters() -> str:
@@ -154,10 +155,32 @@ def _byte_letters() -> str:
 
 def _joined(ids: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The spans ``ids[first:first + sizes]`` in a row."""
-    ends = sizes.cumsum()
-    places = np.repeat(first - ends + sizes, sizes)
-    places += np.arange(ends[-1])
-    return ids[places]
+    joined, at = np.empty(sizes.sum(), ids.dtype), 0
+    for low in range(0, len(sizes), _SPANS):
+        count = sizes[low:low + _SPANS]
+        places = np.repeat(first[low:low + _SPANS] - count.cumsum() + count, count)
+        places += np.arange(len(places))
+        joined[at:at + len(places)] = ids[places]
+        at += len(places)
+    return joined
+
+
+def _cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of all texts in a row and where each text's begin."""
+    # Each text gets a line break in front, so that all pieces begin with one or follow a space.
+    line, nothing = pa.scalar("\n", pa.large_string()), pa.scalar("", pa.large_string())
+    lines = pc.binary_join_element_wise(line, pc.replace_substring(texts, "\n", " \n"), nothing)
+    cut = pc.split_pattern(lines, " ")
+    return cut.flatten().dictionary_encode(), cut.offsets.to_numpy()[:-1]
+
+
+def _places_among(known: pa.Array, pieces: pa.Array) -> np.ndarray:
+    """Where the distinct ``pieces`` are among the distinct ``known`` ones; -1 for new ones."""
+    # A table is made of the values searched in, so the many known pieces are searched for among the few.
+    found = pc.index_in(known, pieces)
+    places = np.full(len(pieces), -1)
+    places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+    return places
 
 
 class PieceEncoder:
@@ -255,18 +278,17 @@ class PieceEncoder:
 
     def _look_up(self, pieces: pa.Array) -> np.ndarray:
         """The numbers of distinct pieces among the known ones."""
-        places = pc.index_in(pieces, self.known)
+        places = _places_among(self.known, pieces)
         if self.known.nbytes > KNOWN_BYTES:  # go on with the blank pieces and those that these texts have
-            kept = np.union1d([0, 1], places.drop_null().to_numpy())
+            kept = np.union1d([0, 1], places[places >= 0])
             self.ids = _joined(self.ids, self.first[kept], self.sizes[kept].clip(0))
             self.known, self.sizes = self.known.take(pa.array(kept)), self.sizes[kept]
             self.first = self.sizes.clip(0).cumsum() - self.sizes.clip(0)
-            places = pc.index_in(pieces, self.known)
-        new = places.is_null()
-        places = pc.fill_null(places, 0).to_numpy().astype(np.int64)
-        if learned := pc.sum(new).as_py():
-            places[new.to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(learned)
-            self._learn(pieces.filter(new))
+            places[places >= 0] = np.searchsorted(kept, places[places >= 0])
+        new = places < 0
+        if learned := np.count_nonzero(new):
+            places[new] = len(self.known) + np.arange(learned)
+            self._learn(pieces.filter(pa.array(new)))
         return places
 
     def encode_column(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -278,13 +300,10 @@ class PieceEncoder:
         if not self.in_pieces or not len(texts):
             ids = [np.append(self._ids(text), np.uint32(end_id)) for text in texts.to_pylist()]
             return np.concatenate([np.zeros(0, np.uint32), *ids]), np.array([len(i) for i in ids], np.int64)
-        # Each text gets a line break in front, so that all pieces begin with one or follow a space.
-        line, nothing = pa.scalar("\n", pa.large_string()), pa.scalar("", pa.large_string())
-        lines = pc.binary_join_element_wise(line, pc.replace_substring(texts, "\n", " \n"), nothing)
-        cut = pc.split_pattern(lines, " ")
-        pieces = cut.flatten().dictionary_encode()
-        begin, which = cut.offsets.to_numpy()[:-1], pieces.indices.to_numpy()
-        which = self._look_up(pieces.dictionary)[which]
+        pieces, begin = _cut(texts)
+        which = self._look_up(pieces.dictionary)[pieces.indices.to_numpy()]
+        del pieces
+        pa.default_memory_pool().release_unused()  # cutting takes most memory; joining the ids needs room of its own
         found, first, sizes, blank = self.ids, self.first[which], self.sizes[which], which < 2
         in_one_go = sizes < 0
         in_one_go[1:] |= blank[1:] & blank[:-1]
@@ -349,6 +368,8 @@ def _encode_partition(batches: Iterator[pa.RecordBatch], definition: str, end_id
                 size += len(ids) - token
     if parts:
         yield _matrix_row(shard, matrix, parts)
+    # Workers wait for their next task with what they hold, beside those that are at work.
+    pa.default_memory_pool().release_unused()
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, id_col: str = "doc_id",

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -68,6 +69,31 @@ def test_known_pieces_stay_bounded(tokenizer_file, monkeypatch):
         assert encoder.known.nbytes < 12_000
 
 
+def test_a_lookup_takes_less_memory_than_the_known_pieces(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = PieceEncoder(file.read())
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    encoder.encode([" ".join(a + b + c + d for a in letters[:6] for b in letters for c in letters for d in letters)])
+    usual = pa.default_memory_pool()
+    counted = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(counted)
+    try:
+        places = encoder._look_up(pa.array(["fzzz", "", "aaab"], pa.large_string()))
+    finally:
+        pa.set_memory_pool(usual)
+    assert encoder.known.take(pa.array(places)).to_pylist() == ["fzzz", "", "aaab"]
+    assert counted.max_memory() < encoder.known.nbytes
+
+
+def test_ids_are_joined_across_blocks(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(token_files, "_SPANS", 7)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = PieceEncoder(file.read())
+    texts = made_texts()
+    assert [np.frombuffer(x, np.uint32).tolist() for x in encoder.encode(texts)] == [
+        encoder.tokenizer.encode(text).ids for text in texts]
+
+
 def test_matrix_searches():
     ids = np.random.default_rng(1).zipf(1.3, 5000).clip(0, 60000).astype(np.uint32)
     matrix = WaveletMatrix.build(ids)
